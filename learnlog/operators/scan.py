@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnlog.operators.joins import materialize
+
 CHUNK = "_chunk"
 HOT = "_hot"
 
@@ -43,14 +45,16 @@ def time_chunks(
     equal timestamps always share a chunk, so the chunk order agrees with any
     order that starts with the timestamp.  Other groups get chunk 0.
 
-    The hot-group table is broadcast.  Its size is bounded: each hot group has
-    more than ``rows_per_chunk`` rows, so there are fewer than
-    N / rows_per_chunk of them for N input rows.  The output is hash
+    The hot-group table is materialized and broadcast.  Its size is bounded:
+    each hot group has more than ``rows_per_chunk`` rows, so there are fewer
+    than N / rows_per_chunk of them for N input rows.  ``_hot`` is a column
+    that is constant within each (group, chunk); when no group is hot it is
+    the literal false.  The output is hash
     partitioned by ``group_cols + [_chunk]`` so that the windows and joins
     that follow need no further exchange of the large side.
     """
     secs = F.unix_timestamp(F.col(ts))
-    hot = (
+    hot = materialize(
         df.where(F.col(ts).isNotNull())
         .groupBy(*group_cols)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
@@ -61,14 +65,19 @@ def time_chunks(
             ((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(rows_per_chunk)) / F.col("_n")).alias("_width"),
         )
     )
-    out = df.join(F.broadcast(hot), list(group_cols), "left")
-    chunk = F.when(
-        F.col("_t0").isNotNull(),
-        F.floor((secs - F.col("_t0")) / F.col("_width")).cast("int"),
-    ).otherwise(F.lit(0))
-    out = out.withColumns(
-        {CHUNK: F.coalesce(chunk, F.lit(0)), HOT: F.col("_t0").isNotNull()}
-    ).drop("_t0", "_width")
+    if hot.isEmpty():
+        # No group needs splitting: constant columns let the optimizer drop
+        # every branch that only serves hot groups.
+        out = df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
+    else:
+        out = df.join(F.broadcast(hot), list(group_cols), "left")
+        chunk = F.when(
+            F.col("_t0").isNotNull(),
+            F.floor((secs - F.col("_t0")) / F.col("_width")).cast("int"),
+        ).otherwise(F.lit(0))
+        out = out.withColumns(
+            {CHUNK: F.coalesce(chunk, F.lit(0)), HOT: F.col("_t0").isNotNull()}
+        ).drop("_t0", "_width")
     return out.repartition(*group_cols, CHUNK)
 
 

@@ -42,6 +42,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlog.functions.columns import correct, item_id_parts, safe_ratio, seconds_between
+from learnlog.operators.joins import materialize
 from learnlog.operators.scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, HOT, prefix_aggregates, time_chunks
 from learnlog.schema import ANSWER, ROW_ID, TAG, TEST, TS, USER
 
@@ -53,7 +54,9 @@ def _empty(element: str) -> Column:
 
 
 def _local_window(*extra: str) -> Window:
-    return Window.partitionBy(USER, CHUNK, *extra).orderBy(TS, ROW_ID)
+    # _hot is constant per learner; keeping it in the partition key lets a
+    # filter on it reach below the windows.
+    return Window.partitionBy(USER, CHUNK, HOT, *extra).orderBy(TS, ROW_ID)
 
 
 def _prior(w: Window) -> Window:
@@ -63,7 +66,7 @@ def _prior(w: Window) -> Window:
 def _edge_rows(df: DataFrame, fields: dict[str, Column], n: int = 2) -> DataFrame:
     """Per (userID, _chunk): arrays of the first and last ``n`` rows' fields, in order."""
     w = _local_window()
-    w_desc = Window.partitionBy(USER, CHUNK).orderBy(F.col(TS).desc(), F.col(ROW_ID).desc())
+    w_desc = Window.partitionBy(USER, CHUNK, HOT).orderBy(F.col(TS).desc(), F.col(ROW_ID).desc())
     row = F.struct(*[v.alias(k) for k, v in fields.items()])
     ranked = df.withColumns(
         {"_rn": F.row_number().over(w), "_rd": F.row_number().over(w_desc), "_row": row}
@@ -127,7 +130,7 @@ def _stage_counts(base: DataFrame, keys: Sequence[str]) -> DataFrame:
     local = base.withColumns(
         {
             "_lrn": F.row_number().over(wl),
-            "_lsize": F.count(F.lit(1)).over(Window.partitionBy(USER, CHUNK)),
+            "_lsize": F.count(F.lit(1)).over(Window.partitionBy(USER, CHUNK, HOT)),
             "_lcorrect": F.coalesce(F.sum(ok).over(_prior(wl)), F.lit(0)),
             "_lag_ts": F.lag(TS, 1).over(wl),
             "_lead_ts": F.lead(TS, 1).over(wl),
@@ -202,7 +205,7 @@ def _stage_counts(base: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _stage_elapsed(df: DataFrame) -> DataFrame:
     """elapsed: raw_elapsed with each (learner, test) group's last row imputed."""
-    wg = Window.partitionBy(USER, CHUNK, TEST)
+    wg = Window.partitionBy(USER, CHUNK, HOT, TEST)
     wg_desc = wg.orderBy(F.col(TS).desc(), F.col(ROW_ID).desc())
     local = df.withColumns(
         {
@@ -212,9 +215,9 @@ def _stage_elapsed(df: DataFrame) -> DataFrame:
         }
     )
     last = F.max(F.struct(F.col(TS), F.col(ROW_ID), F.col("raw_elapsed").alias("raw"), F.col(CHUNK).alias("c")))
+    hot = materialize(df.where(F.col(HOT)).select(USER, CHUNK, TEST, TS, ROW_ID, "raw_elapsed"))
     groups = (
-        df.where(F.col(HOT))
-        .groupBy(USER, TEST)
+        hot.groupBy(USER, TEST)
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("raw_elapsed").alias("_s"), last.alias("_last"))
         .select(
             USER,
@@ -250,7 +253,7 @@ def _stage_rolling(df: DataFrame) -> DataFrame:
             "_lsum": F.sum("elapsed").over(_prior(wl)),
         }
     )
-    hot = df.where(F.col(HOT))
+    hot = materialize(df.where(F.col(HOT)).select(USER, CHUNK, HOT, TS, ROW_ID, "elapsed"))
     totals = hot.groupBy(USER, CHUNK).agg(F.sum("elapsed").alias("_s"))
     edges = _edge_rows(hot, {"e": F.col("elapsed")})
     ws = Window.partitionBy(USER).orderBy(CHUNK)
@@ -283,6 +286,16 @@ def _stage_rolling(df: DataFrame) -> DataFrame:
     )
 
 
+def chunked_sequence_features(chunked: DataFrame, keys: Sequence[str] = PRIOR_KEYS, elapsed: bool = True) -> DataFrame:
+    """The features of :func:`user_sequence_features` on a log already cut by
+    :func:`learnlog.operators.scan.time_chunks` over learners; ``_chunk`` and
+    ``_hot`` are kept for later steps that share the partitioning."""
+    out = _stage_counts(chunked, keys)
+    if elapsed:
+        out = _stage_rolling(_stage_elapsed(out))
+    return out.drop("_seq_n")
+
+
 def user_sequence_features(
     clean: DataFrame,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
@@ -300,10 +313,7 @@ def user_sequence_features(
     if "first3" not in base.columns or "mid3" not in base.columns:
         base = item_id_parts(base)
     base = time_chunks(base, [USER], TS, rows_per_chunk)
-    out = _stage_counts(base, keys)
-    if elapsed:
-        out = _stage_rolling(_stage_elapsed(out))
-    return out.drop(CHUNK, HOT, "_seq_n")
+    return chunked_sequence_features(base, keys, elapsed).drop(CHUNK, HOT)
 
 
 def category_running_stats(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlog.operators import sequence
+from learnlog.operators.joins import materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.plans.common import load_clean_log
 from learnlog.plans.logs import CLEAN_LOG_SQL
@@ -226,8 +227,10 @@ def category_running_stats(
     spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
 ) -> DataFrame:
     """Running totals of all learners' earlier answers in each answer's major category."""
-    feats = _features(spark, data_dir, rows_per_chunk, elapsed=True).select(
-        "row_id", "Timestamp", "answerCode", "first3", "elapsed"
+    feats = materialize(
+        _features(spark, data_dir, rows_per_chunk, elapsed=True).select(
+            "row_id", "Timestamp", "answerCode", "first3", "elapsed"
+        )
     )
     return sequence.category_running_stats(feats, "first3", rows_per_chunk).select(
         "row_id", "first3", "cat_beforecount", "cat_beforecorrect", "cat_beforeanswerrate", "cat_beforeelapsed"
