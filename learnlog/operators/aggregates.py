@@ -85,9 +85,9 @@ def exact_group_median(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
     vals = df.where(F.col(value).isNotNull()).select(*keys, value, tiebreak)
     ranked = global_positions(vals, [*keys, value, tiebreak], name="_pos")
     groups = ranked.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    lo = F.col("_first") + F.floor((F.col("_n") - 1) / 2)
-    hi = F.col("_first") + F.ceil((F.col("_n") - 1) / 2)
-    targets = groups.select(*keys, F.explode(F.array_distinct(F.array(lo, hi))).cast("long").alias("_pos"))
+    lo = (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast("long")
+    hi = (F.col("_first") + F.ceil((F.col("_n") - 1) / 2)).cast("long")
+    targets = groups.select(*keys, F.explode(F.array_distinct(F.array(lo, hi))).alias("_pos"))
     picked = ranked.select("_pos", F.col(value).alias("_v")).join(targets, "_pos")
     return picked.groupBy(*keys).agg(F.avg("_v").alias("median"))
 
