@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,13 +13,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  The jobs
-    never fall back to a machine-local folder: on a cluster every executor must
-    see the same path, so a missing setting is an error.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  On a
+    cluster every executor must see the same path, so a missing setting is an
+    error; only a local-mode session gets a fresh folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs every task in this process, so a folder
+        # of this machine is shared storage for it.
+        root = tempfile.mkdtemp(prefix="learnlog-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
