@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlog.operators.joins import materialize
+from learnlog.operators.joins import join_small, materialize
 from learnlog.operators.ranks import global_positions
 
 
@@ -80,7 +80,9 @@ def exact_group_median(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
     All non-NULL values get a global position in (keys, value, tiebreak)
     order (range partitioning splits even a huge group).  A group's middle
     positions follow from its first position and count; those one or two
-    rows are fetched by a join on the unique position and averaged.
+    rows are fetched by a join on the unique position and averaged.  The
+    target positions (at most two per group) are broadcast when their count
+    is within the broadcast limit, so the ranked rows are only scanned.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, value, tiebreak)
     ranked = global_positions(vals, [*keys, value, tiebreak], name="_pos")
@@ -88,7 +90,7 @@ def exact_group_median(df: DataFrame, keys: Sequence[str], value: str, tiebreak:
     lo = (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast("long")
     hi = (F.col("_first") + F.ceil((F.col("_n") - 1) / 2)).cast("long")
     targets = groups.select(*keys, F.explode(F.array_distinct(F.array(lo, hi))).alias("_pos"))
-    picked = ranked.select("_pos", F.col(value).alias("_v")).join(targets, "_pos")
+    picked = join_small(ranked.select("_pos", F.col(value).alias("_v")), targets, ["_pos"], "inner")
     return picked.groupBy(*keys).agg(F.avg("_v").alias("median"))
 
 

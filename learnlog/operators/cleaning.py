@@ -177,3 +177,13 @@ def unlabelled(clean: DataFrame) -> DataFrame:
 def content_key() -> list[str]:
     """Columns that identify a resubmitted answer: everything but the delivery id."""
     return [IS_TEST, *CONTENT_COLS]
+
+
+def rows_with_answer(clean: DataFrame, code: int) -> DataFrame:
+    """Rows with one answer code: -1 for rows to predict, 0 or 1 for one class."""
+    return clean.where(F.col(ANSWER) == F.lit(code))
+
+
+def fill_missing(df: DataFrame, cols: list[str], value: float = 0) -> DataFrame:
+    """Replace NULL by ``value`` in the named columns only."""
+    return df.fillna(value, subset=list(cols))

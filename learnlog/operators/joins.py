@@ -18,10 +18,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for small derived tables that are both measured and joined, so the
     work behind them runs once.  The checkpoint is reliable (shared storage),
-    so a lost executor does not lose it.
+    so a lost executor does not lose it.  An empty result comes back as an
+    empty local table, which lets the optimizer drop the joins and
+    aggregations that read it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    written = df.checkpoint(eager=True)
+    if written.isEmpty():
+        return spark.createDataFrame([], written.schema)
+    return written
 
 
 def join_small(

@@ -374,3 +374,15 @@ def test_edge_rows(clean: DataFrame) -> DataFrame:
     return edges.selectExpr(
         USER, TEST, f"stack(2, 'first', _first.{ROW_ID}, 'last', _last.{ROW_ID}) AS (edge, {ROW_ID})"
     )
+
+
+def group_edge_rows(df: DataFrame, keys: Sequence[str], n: int = 1, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows of each ``keys`` group in (Timestamp, row_id) order.
+
+    Adds ``edge_rank`` (1 for the first or last row).  A rank filter over a
+    window lets Spark limit each group to ``n`` rows inside every partition
+    before the shuffle, so a huge group sends only ``n`` rows per partition.
+    """
+    order = [F.col(TS).desc(), F.col(ROW_ID).desc()] if last else [F.col(TS), F.col(ROW_ID)]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("edge_rank", F.row_number().over(w)).where(F.col("edge_rank") <= n)

@@ -83,6 +83,62 @@ SELECT file, row_id, userID, Timestamp,
        date_diff('microsecond', Timestamp, before_max) / 1e6 AS lateness
 FROM m WHERE date_diff('microsecond', Timestamp, before_max) / 1e6 > 3600"""
 
+LOG_QUALITY_REPORT_SQL = """
+WITH raw AS (
+  SELECT *, 'train_log' AS file FROM train_log
+  UNION ALL
+  SELECT *, 'test_log' AS file FROM test_log
+), f AS (
+  SELECT *, upper(trim(assessmentItemID)) AS item_clean,
+         coalesce(regexp_full_match(upper(trim(assessmentItemID)), 'A[0-9]{9}'), false) AS item_ok
+  FROM raw
+), flags AS (
+  SELECT *, Timestamp IS NULL AS null_timestamp, answerCode IS NULL AS null_answer,
+         answerCode IS NOT NULL AND NOT (answerCode IN (0, 1) OR (file = 'test_log' AND answerCode = -1)) AS bad_answer,
+         NOT item_ok AS bad_item,
+         item_ok AND NOT coalesce(testId = 'A' || substr(item_clean, 2, 3) || '000' || substr(item_clean, 5, 3), false)
+           AS bad_test,
+         KnowledgeTag IS NULL AS null_tag
+  FROM f
+), valid AS (
+  SELECT DISTINCT file, row_id, item_clean, userID, testId, answerCode, Timestamp, KnowledgeTag FROM flags
+  WHERE NOT (null_timestamp OR null_answer OR bad_answer OR bad_item OR bad_test)
+), resub AS (
+  SELECT file, sum(c - 1) AS n FROM (
+    SELECT file, count(*) AS c FROM valid
+    GROUP BY file, item_clean, userID, testId, answerCode, Timestamp, KnowledgeTag
+  ) GROUP BY file
+), d AS (
+  SELECT file, row_id, any_value(Timestamp) AS Timestamp, count(*) AS copies
+  FROM raw WHERE Timestamp IS NOT NULL GROUP BY file, row_id
+), m AS (
+  SELECT *, max(Timestamp) OVER (PARTITION BY file ORDER BY row_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+  FROM d
+), late AS (
+  SELECT file, sum(copies) AS n FROM m
+  WHERE date_diff('microsecond', Timestamp, before_max) / 1e6 > 3600 GROUP BY file
+), per AS (
+  SELECT file, count(*) FILTER (WHERE null_timestamp) AS null_timestamp,
+         count(*) FILTER (WHERE null_answer) AS null_answer, count(*) FILTER (WHERE bad_answer) AS bad_answer,
+         count(*) FILTER (WHERE bad_item) AS bad_item, count(*) FILTER (WHERE bad_test) AS bad_test,
+         count(*) FILTER (WHERE null_tag) AS null_tag, count(*) - count(DISTINCT row_id) AS repeated_row
+  FROM flags GROUP BY file
+), w AS (
+  SELECT t.file, per.*, resub.n AS resubmission, late.n AS late_row
+  FROM (VALUES ('train_log'), ('test_log')) t(file)
+  LEFT JOIN per USING (file) LEFT JOIN resub USING (file) LEFT JOIN late USING (file)
+)
+SELECT file, 'null_timestamp' AS problem, CAST(coalesce(null_timestamp, 0) AS BIGINT) AS rows FROM w
+UNION ALL SELECT file, 'null_answer', CAST(coalesce(null_answer, 0) AS BIGINT) FROM w
+UNION ALL SELECT file, 'bad_answer', CAST(coalesce(bad_answer, 0) AS BIGINT) FROM w
+UNION ALL SELECT file, 'bad_item', CAST(coalesce(bad_item, 0) AS BIGINT) FROM w
+UNION ALL SELECT file, 'bad_test', CAST(coalesce(bad_test, 0) AS BIGINT) FROM w
+UNION ALL SELECT file, 'null_tag', CAST(coalesce(null_tag, 0) AS BIGINT) FROM w
+UNION ALL SELECT file, 'repeated_row', CAST(coalesce(repeated_row, 0) AS BIGINT) FROM w
+UNION ALL SELECT file, 'resubmission', CAST(coalesce(resubmission, 0) AS BIGINT) FROM w
+UNION ALL SELECT file, 'late_row', CAST(coalesce(late_row, 0) AS BIGINT) FROM w"""
+
 
 def ingest_answer_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate both logs, write the quarantine and the clean log, return the clean log.

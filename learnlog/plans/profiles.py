@@ -7,12 +7,14 @@ clean-log rows unless stated otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlog.functions.columns import calendar_parts, item_id_parts
 from learnlog.operators import aggregates
 from learnlog.operators.cleaning import labelled
+from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
+from learnlog.operators.sequence import user_sequence_features
 from learnlog.plans.common import load_clean_log
 from learnlog.plans.features import _DERIVED_SQL
 from learnlog.plans.logs import CLEAN_LOG_SQL, file_column
@@ -72,15 +74,15 @@ SELECT grouping, userID, value, count(*) AS n, avg(answerCode) AS rate FROM (
 ) GROUP BY grouping, userID, value"""
 
 CLASS_BALANCE_SQL = CLEAN_LOG_SQL + """
-, f AS (SELECT * FROM (VALUES ('train_log'), ('test_log')) t(file)),
-c AS (SELECT * FROM (VALUES (0), (1)) t(answerCode)),
-n AS (
+, g AS (
+  SELECT * FROM (VALUES ('train_log', 0), ('train_log', 1), ('test_log', 0), ('test_log', 1)) t(file, answerCode)
+), n AS (
   SELECT CASE WHEN is_test THEN 'test_log' ELSE 'train_log' END AS file, answerCode, count(*) AS rows
   FROM clean WHERE answerCode IN (0, 1) GROUP BY 1, 2
 )
-SELECT f.file, c.answerCode, coalesce(n.rows, 0) AS rows,
-       coalesce(n.rows, 0) / nullif(sum(coalesce(n.rows, 0)) OVER (PARTITION BY f.file), 0) AS share
-FROM f CROSS JOIN c LEFT JOIN n ON n.file = f.file AND n.answerCode = c.answerCode"""
+SELECT g.file, g.answerCode, coalesce(n.rows, 0) AS rows,
+       coalesce(n.rows, 0) / nullif(sum(coalesce(n.rows, 0)) OVER (PARTITION BY g.file), 0) AS share
+FROM g LEFT JOIN n ON n.file = g.file AND n.answerCode = g.answerCode"""
 
 CALENDAR_PARTS_SQL = _DERIVED_SQL + """
 SELECT row_id, CAST(year(Timestamp) AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
@@ -293,3 +295,49 @@ def item_id_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(
         "row_id", "first3", "mid3", "last3", "category_seg", "paper_seg", "question_seg", "test_paper_seg"
     )
+
+
+TAG_MASTERY_CURVE_SQL = CLEAN_LOG_SQL + """
+, n AS (
+  SELECT *, row_number() OVER (PARTITION BY userID, KnowledgeTag ORDER BY Timestamp, row_id) AS attempt
+  FROM clean WHERE KnowledgeTag IS NOT NULL
+)
+SELECT KnowledgeTag, CAST(attempt AS INTEGER) AS attempt, count(*) AS answered, count(DISTINCT userID) AS learners,
+       avg(answerCode) AS rate
+FROM n WHERE answerCode IN (0, 1) GROUP BY KnowledgeTag, attempt"""
+
+ITEM_DIFFICULTY_DRIFT_SQL = _LABELLED_SQL + """
+, m AS (
+  SELECT assessmentItemID, month, count(*) AS answered, avg(answerCode) AS rate FROM l GROUP BY 1, 2
+)
+SELECT assessmentItemID, CAST(month AS INTEGER) AS month, answered, rate,
+       rate - lag(rate) OVER (PARTITION BY assessmentItemID ORDER BY month) AS rate_change
+FROM m"""
+
+
+def tag_mastery_curve(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Correct rate of learners' n-th attempt on each knowledge tag (n = 1, 2, ...).
+
+    The attempt number counts all of the learner's earlier rows with the tag
+    (a chunked per-learner scan); only labelled attempts enter the rate.
+    """
+    clean = load_clean_log(spark, data_dir)
+    feats = user_sequence_features(clean, rows_per_chunk=rows_per_chunk, keys=(TAG,), elapsed=False)
+    rows = feats.where(F.col(TAG).isNotNull() & F.col(ANSWER).isin(0, 1)).withColumn(
+        "attempt", (F.col("user_KnowledgeTag_beforecount") + 1).cast("int")
+    )
+    return rows.groupBy(TAG, "attempt").agg(
+        F.count(F.lit(1)).alias("answered"), F.count_distinct(USER).alias("learners"), F.avg(ANSWER).alias("rate")
+    )
+
+
+def item_difficulty_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and month: labelled answers, correct rate and its change from the item's previous month."""
+    monthly = (
+        _labelled(spark, data_dir)
+        .groupBy(ITEM, "month")
+        .agg(F.count(F.lit(1)).alias("answered"), F.avg(ANSWER).alias("rate"))
+    )
+    # At most twelve rows per item: the window over an item's months stays small.
+    w = Window.partitionBy(ITEM).orderBy("month")
+    return monthly.withColumn("rate_change", F.col("rate") - F.lag("rate").over(w))

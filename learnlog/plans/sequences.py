@@ -11,10 +11,11 @@ many tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlog.operators import sequence
 from learnlog.operators.joins import materialize
-from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
+from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK, prefix_aggregates, time_chunks
 from learnlog.plans.common import load_clean_log
 from learnlog.plans.logs import CLEAN_LOG_SQL
 
@@ -135,6 +136,26 @@ UNION ALL
 SELECT userID, testId, 'last' AS edge, row_id FROM o WHERE d = 1"""
 
 
+# A new sitting starts when a learner comes back to a paper after this long.
+SITTING_GAP_SECONDS = 3600
+
+TEST_SITTINGS_SQL = CLEAN_LOG_SQL + """
+, g AS (
+  SELECT *, lag(Timestamp) OVER (PARTITION BY userID, testId ORDER BY Timestamp, row_id) AS prev_ts FROM clean
+), f AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR date_diff('second', prev_ts, Timestamp) > 3600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY userID, testId ORDER BY Timestamp, row_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sitting
+  FROM g
+)
+SELECT userID, testId, CAST(sitting AS INTEGER) AS sitting, arg_min(row_id, (Timestamp, row_id)) AS first_row_id,
+       min(Timestamp) AS start_ts, max(Timestamp) AS end_ts, count(*) AS answers,
+       count(*) FILTER (WHERE answerCode IN (0, 1)) AS answered, count(*) FILTER (WHERE answerCode = 1) AS correct,
+       (count(*) FILTER (WHERE answerCode = 1)) / nullif(count(*) FILTER (WHERE answerCode IN (0, 1)), 0) AS rate,
+       count(DISTINCT assessmentItemID) AS distinct_items
+FROM f GROUP BY userID, testId, sitting"""
+
+
 def _features(spark, data_dir, rows_per_chunk, keys=(), elapsed=False) -> DataFrame:
     clean = load_clean_log(spark, data_dir)
     return sequence.user_sequence_features(clean, rows_per_chunk=rows_per_chunk, keys=keys, elapsed=elapsed)
@@ -237,6 +258,48 @@ def category_running_stats(
     )
 
 
+def test_sittings(
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: int = SITTING_GAP_SECONDS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Each learner's work on a paper split into sittings at pauses longer than ``gap_seconds``.
+
+    Retakes of a paper otherwise share one (learner, paper) group and their
+    pause inflates solving time.  Per sitting: number (from 1), first
+    row_id, start and end, answers, labelled answers, correct answers, rate
+    and distinct questions.  The previous row's time is a running maximum and
+    the sitting number a running count of sitting starts, both chunked scans,
+    so a hot (learner, paper) group is split over tasks.
+    """
+    clean = load_clean_log(spark, data_dir, reuse=True)
+    chunked = time_chunks(clean, ["userID", "testId"], "Timestamp", rows_per_chunk)
+    order = ["Timestamp", "row_id"]
+    with_prev = prefix_aggregates(chunked, ["userID", "testId"], order, {"_prev": ("max", F.col("Timestamp"))})
+    gap = F.timestamp_diff("SECOND", F.col("_prev"), F.col("Timestamp"))
+    starts = materialize(
+        with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds), 1).otherwise(0)).drop(
+            "_prev"
+        )
+    )
+    numbered = prefix_aggregates(
+        starts, ["userID", "testId"], order, {"sitting": ("sum", F.col("_start"))}, inclusive=True
+    )
+    answered = F.count_if(F.col("answerCode").isin(0, 1))
+    correct = F.count_if(F.col("answerCode") == 1)
+    return numbered.groupBy("userID", "testId", F.col("sitting").cast("int").alias("sitting")).agg(
+        F.min(F.struct("Timestamp", "row_id"))["row_id"].alias("first_row_id"),
+        F.min("Timestamp").alias("start_ts"),
+        F.max("Timestamp").alias("end_ts"),
+        F.count(F.lit(1)).alias("answers"),
+        answered.alias("answered"),
+        correct.alias("correct"),
+        F.try_divide(correct.cast("double"), answered).alias("rate"),
+        F.count_distinct("assessmentItemID").alias("distinct_items"),
+    )
+
+
 def test_edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last row of each learner's work on each test paper."""
     return sequence.test_edge_rows(load_clean_log(spark, data_dir))

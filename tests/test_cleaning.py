@@ -12,6 +12,7 @@ CASES = [
     ("labelled_rows", logs.labelled_rows, logs.LABELLED_ROWS_SQL),
     ("quarantined_rows", logs.quarantined_rows, logs.QUARANTINED_ROWS_SQL),
     ("late_rows", logs.late_rows, logs.LATE_ROWS_SQL),
+    ("log_quality_report", logs.log_quality_report, logs.LOG_QUALITY_REPORT_SQL),
 ]
 
 
