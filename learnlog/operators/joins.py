@@ -22,11 +22,10 @@ def materialize(df: DataFrame) -> DataFrame:
     empty local table, which lets the optimizer drop the joins and
     aggregations that read it.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     written = df.checkpoint(eager=True)
     if written.isEmpty():
-        return spark.createDataFrame([], written.schema)
+        return written.limit(0)
     return written
 
 

@@ -29,6 +29,18 @@ HOT = "_hot"
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
+# Metadata key on the _hot column: whether any group was split.
+CHUNKED = "chunked"
+
+
+def is_chunked(df: DataFrame) -> bool:
+    """Whether :func:`time_chunks` split any group of ``df`` (read from column metadata)."""
+    return bool(df.schema[HOT].metadata.get(CHUNKED, True)) if HOT in df.columns else False
+
+
+def chunk_keys(df: DataFrame, group_cols: Sequence[str]) -> list[str]:
+    """Join keys that match how a chunked table is partitioned."""
+    return [*group_cols, CHUNK] if is_chunked(df) else list(group_cols)
 
 
 def time_chunks(
@@ -67,8 +79,10 @@ def time_chunks(
     )
     if hot.isEmpty():
         # No group needs splitting: constant columns let the optimizer drop
-        # every branch that only serves hot groups.
-        out = df.withColumns({CHUNK: F.lit(0), HOT: F.lit(False)})
+        # every branch that only serves hot groups.  It also drops constants
+        # from window partition keys, so partition by the group alone.
+        flags = {CHUNK: F.lit(0), HOT: F.lit(False).alias(HOT, metadata={CHUNKED: False})}
+        return df.withColumns(flags).repartition(*group_cols)
     else:
         out = df.join(F.broadcast(hot), list(group_cols), "left")
         chunk = F.when(
@@ -76,7 +90,10 @@ def time_chunks(
             F.floor((secs - F.col("_t0")) / F.col("_width")).cast("int"),
         ).otherwise(F.lit(0))
         out = out.withColumns(
-            {CHUNK: F.coalesce(chunk, F.lit(0)), HOT: F.col("_t0").isNotNull()}
+            {
+                CHUNK: F.coalesce(chunk, F.lit(0)),
+                HOT: F.col("_t0").isNotNull().alias(HOT, metadata={CHUNKED: True}),
+            }
         ).drop("_t0", "_width")
     return out.repartition(*group_cols, CHUNK)
 

@@ -206,12 +206,12 @@ def _stage_counts(base: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _stage_elapsed(df: DataFrame) -> DataFrame:
     """elapsed: raw_elapsed with each (learner, test) group's last row imputed."""
     wg = Window.partitionBy(USER, CHUNK, HOT, TEST)
-    wg_desc = wg.orderBy(F.col(TS).desc(), F.col(ROW_ID).desc())
+    order_key = F.struct(F.col(TS), F.col(ROW_ID))
     local = df.withColumns(
         {
             "_g_n": F.count(F.lit(1)).over(wg),
             "_g_sum": F.sum("raw_elapsed").over(wg),
-            "_g_last": F.row_number().over(wg_desc) == 1,
+            "_g_last": F.max(order_key).over(wg) == order_key,
         }
     )
     last = F.max(F.struct(F.col(TS), F.col(ROW_ID), F.col("raw_elapsed").alias("raw"), F.col(CHUNK).alias("c")))
