@@ -3,9 +3,10 @@
 Rows arrive in batches of increasing delivery id within each log file.  A
 work folder holds:
 
-- ``clean/batch=<k>``: the new clean rows of batch k (valid, not repeating
-  a row already stored: repeated deliveries and resubmissions are dropped
-  against everything stored before);
+- ``clean/batch=<k>/bucket=<b>``: the new clean rows of batch k (valid, not
+  repeating a row already stored: repeated deliveries and resubmissions are
+  dropped against everything stored before), bucketed by a hash of the
+  learner so that a batch only reads the stored buckets of its own learners;
 - ``<table>/v=<k>``: the stored table after batch k;
 - ``commits/batch=<k>``: written last, once batch k is fully stored.
 
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from learnlog.operators.cleaning import clean_log
+from learnlog.operators.joins import materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.operators.sequence import user_sequence_features
 from learnlog.plans.logs import CLEAN_LOG_SQL
@@ -33,6 +35,8 @@ from learnlog.session import new_work_dir
 from learnlog.sources.tables import LOG_FILES, read_answer_logs
 
 DEFAULT_BATCHES = 4
+# Learner hash buckets of the stored clean rows.
+BUCKETS = 64
 _CONTENT = (IS_TEST, USER, ITEM, TEST, ANSWER, TS, TAG)
 
 # What the stored tables equal after the last batch, over the clean log.
@@ -45,6 +49,11 @@ FROM clean GROUP BY userID"""
 INCREMENTAL_USER_PRIOR_STATS_SQL = USER_PRIOR_STATS_SQL
 
 
+def learner_bucket() -> F.Column:
+    """Hash bucket of the learner, 0 .. BUCKETS - 1."""
+    return F.pmod(F.xxhash64(F.col(USER)), F.lit(BUCKETS)).cast("int")
+
+
 @dataclass(frozen=True)
 class Batch:
     """Delivery-id ranges [lo, hi) per log file that make up one batch."""
@@ -105,25 +114,34 @@ class BatchLog:
         df = self.spark.createDataFrame(rows, "batch int, file string, lo bigint, hi bigint, version string")
         df.drop("batch").write.mode("overwrite").parquet(f"{self.work_dir}/commits/batch={batch.index}")
 
-    def stored_clean(self, before: int) -> DataFrame:
-        """Clean rows stored by batches before ``before``."""
-        with_batch = T.StructType(list(CLEAN_LOG.fields) + [T.StructField("batch", T.IntegerType())])
-        stored = self._read(f"{self.work_dir}/clean", with_batch) if before > 0 else None
-        if stored is None:
+    def stored_clean(self, before: int, buckets: list[int] | None = None) -> DataFrame:
+        """Clean rows stored by batches before ``before`` (only ``buckets`` when given).
+
+        The batch and bucket filters prune whole folders of the stored table.
+        """
+        extra = [T.StructField("batch", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+        stored = self._read(f"{self.work_dir}/clean", T.StructType(list(CLEAN_LOG.fields) + extra))
+        if stored is None or before == 0:
             return self.spark.createDataFrame([], CLEAN_LOG)
-        return stored.where(F.col("batch") < before).drop("batch")
+        stored = stored.where(F.col("batch") < before)
+        if buckets is not None:
+            stored = stored.where(F.col("bucket").isin(buckets))
+        return stored.drop("batch", "bucket")
 
     def new_clean_rows(self, raw: DataFrame, batch: Batch) -> DataFrame:
         """Store and return batch's clean rows that repeat nothing stored earlier."""
-        arrived = clean_log(raw.where(batch.condition()))
-        seen = self.stored_clean(batch.index).select(*_CONTENT)
-        cond = None
+        arrived = materialize(clean_log(raw.where(batch.condition())).withColumn("bucket", learner_bucket()))
+        # At most BUCKETS numbers come back to the driver.
+        buckets = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
+        seen = self.stored_clean(batch.index, buckets).withColumn("bucket", learner_bucket()).select(
+            *_CONTENT, "bucket"
+        )
+        cond = arrived["bucket"] == seen["bucket"]
         for c in _CONTENT:
-            eq = arrived[c].eqNullSafe(seen[c])
-            cond = eq if cond is None else cond & eq
+            cond = cond & arrived[c].eqNullSafe(seen[c])
         new = arrived.join(seen, cond, "left_anti")
         path = f"{self.work_dir}/clean/batch={batch.index}"
-        new.write.mode("overwrite").parquet(path)
+        new.write.mode("overwrite").partitionBy("bucket").parquet(path)
         return self.spark.read.schema(CLEAN_LOG).parquet(path)
 
 
@@ -183,7 +201,8 @@ def upsert_user_summary(
 def _prior_merge_factory(rows_per_chunk: int):
     def merge(previous: DataFrame | None, new_rows: DataFrame, log: BatchLog, batch: Batch) -> DataFrame:
         changed = new_rows.select(USER).distinct()
-        history = log.stored_clean(batch.index + 1).join(changed, USER, "left_semi")
+        buckets = [r["b"] for r in changed.select(learner_bucket().alias("b")).distinct().collect()]
+        history = log.stored_clean(batch.index + 1, buckets).join(changed, USER, "left_semi")
         recomputed = user_sequence_features(history, rows_per_chunk=rows_per_chunk, keys=(), elapsed=False).select(
             ROW_ID, USER, "user_beforecount", "user_beforecorrect", "user_beforeanswerrate"
         )

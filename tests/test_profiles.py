@@ -100,3 +100,12 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
             assert ranks, (tag, col, v)
             assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_class_histogram_densities_integrate_to_one(spark, sf001):
+    rows = profiles.class_histograms(spark, sf001).collect()
+    totals = {}
+    for r in rows:
+        key = (r["column"], r["class"])
+        totals[key] = totals.get(key, 0.0) + r["density"] * (r["right_edge"] - r["left_edge"])
+    assert totals and all(abs(v - 1.0) < 1e-9 for v in totals.values())

@@ -152,3 +152,18 @@ def test_chunking_never_changes_results(spark, rows):
         for c in _FEATURES:
             a, b = whole[k][c], cut[k][c]
             assert (a is None and b is None) or a == pytest.approx(b), (k, c, a, b)
+
+
+def test_prior_features_ignore_own_and_later_answers(spark):
+    """Flipping the answers of a learner's last two rows leaves every prior feature unchanged."""
+    flipped = [
+        (r[0], r[1], r[2], r[3], (1 - r[4]) if r[0] in (3, 4) else r[4], r[5], r[6]) for r in EXAMPLE
+    ]
+    cols = ["user_beforecount", "user_beforecorrect", "user_beforeanswerrate", "user_correct_lag1",
+            "user_correct_lag2", "user_KnowledgeTag_beforecorrect", "gap"]
+    before = {r["row_id"]: [r[c] for c in cols] for r in user_sequence_features(_log(spark, EXAMPLE)).collect()}
+    after = {r["row_id"]: [r[c] for c in cols] for r in user_sequence_features(_log(spark, flipped)).collect()}
+    for row_id in (0, 1, 2, 3):
+        assert before[row_id] == after[row_id]
+    # Row 4 follows row 3, so its previous answer reflects the flip.
+    assert after[4][3] == 1 - before[4][3]
