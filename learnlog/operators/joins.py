@@ -45,3 +45,4 @@ def join_small(
     small = materialize(small)
     side = F.broadcast(small) if small.count() <= max_rows else small
     return big.join(side, list(on), how)
+
