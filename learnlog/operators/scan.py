@@ -38,11 +38,6 @@ def is_chunked(df: DataFrame) -> bool:
     return bool(df.schema[HOT].metadata.get(CHUNKED, True)) if HOT in df.columns else False
 
 
-def chunk_keys(df: DataFrame, group_cols: Sequence[str]) -> list[str]:
-    """Join keys that match how a chunked table is partitioned."""
-    return [*group_cols, CHUNK] if is_chunked(df) else list(group_cols)
-
-
 def time_chunks(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -16,7 +16,7 @@ from learnlog.operators.cleaning import labelled
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.operators.sequence import user_sequence_features
 from learnlog.plans.common import load_clean_log
-from learnlog.plans.features import _DERIVED_SQL
+from learnlog.plans.features import DERIVED_LOG_SQL
 from learnlog.plans.logs import CLEAN_LOG_SQL, file_column
 from learnlog.schema import ANSWER, ITEM, TAG, TEST, TS, USER
 
@@ -26,7 +26,7 @@ TAG_HISTOGRAM_BINS = 20
 USER_KEY_GROUPINGS = ("first3", "mid3", TEST)
 USER_KEY_HISTOGRAM_BINS = 10
 
-_LABELLED_SQL = _DERIVED_SQL + """, l AS (
+_LABELLED_SQL = DERIVED_LOG_SQL + """, l AS (
   SELECT *, year(Timestamp) AS year, weekofyear(Timestamp) AS weekofyear FROM d WHERE answerCode IN (0, 1)
 )"""
 
@@ -84,13 +84,13 @@ SELECT g.file, g.answerCode, coalesce(n.rows, 0) AS rows,
        coalesce(n.rows, 0) / nullif(sum(coalesce(n.rows, 0)) OVER (PARTITION BY g.file), 0) AS share
 FROM g LEFT JOIN n ON n.file = g.file AND n.answerCode = g.answerCode"""
 
-CALENDAR_PARTS_SQL = _DERIVED_SQL + """
+CALENDAR_PARTS_SQL = DERIVED_LOG_SQL + """
 SELECT row_id, CAST(year(Timestamp) AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
        CAST(day AS INTEGER) AS day, CAST(weekday AS INTEGER) AS weekday, CAST(hour AS INTEGER) AS hour,
        CAST(min AS INTEGER) AS min, CAST(weekofyear(Timestamp) AS INTEGER) AS weekofyear
 FROM d"""
 
-ITEM_ID_PARTS_SQL = _DERIVED_SQL + """
+ITEM_ID_PARTS_SQL = DERIVED_LOG_SQL + """
 SELECT row_id, first3, mid3, last3, substr(assessmentItemID, 2, 3) AS category_seg,
        substr(assessmentItemID, 5, 3) AS paper_seg, substr(assessmentItemID, 8, 3) AS question_seg,
        substr(testId, 8, 3) AS test_paper_seg

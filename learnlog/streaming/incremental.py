@@ -131,7 +131,7 @@ class BatchLog:
     def new_clean_rows(self, raw: DataFrame, batch: Batch) -> DataFrame:
         """Store and return batch's clean rows that repeat nothing stored earlier."""
         arrived = materialize(clean_log(raw.where(batch.condition())).withColumn("bucket", learner_bucket()))
-        # At most BUCKETS numbers come back to the driver.
+        # At most BUCKETS numbers come back to the Spark driver.
         buckets = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         seen = self.stored_clean(batch.index, buckets).withColumn("bucket", learner_bucket()).select(
             *_CONTENT, "bucket"
