@@ -8,6 +8,7 @@ from learnlog.functions.columns import (
     epoch_seconds,
     item_id_parts,
     label,
+    parse_timestamp,
     safe_ratio,
     seconds_between,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "epoch_seconds",
     "item_id_parts",
     "label",
+    "parse_timestamp",
     "safe_ratio",
     "seconds_between",
 ]

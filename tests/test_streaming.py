@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import shutil
+import time
+
 import pytest
 from oracle import assert_same
 
+from learnlog.schema import ANSWER_LOG
 from learnlog.streaming import incremental, progress
 
 STREAMS = [
@@ -57,3 +63,22 @@ def test_merge_resumes_after_a_stop(spark, odd, tmp_path):
     resumed = incremental.upsert_user_summary(spark, odd, work_dir=work, n_batches=3)
     assert assert_same(resumed, odd, incremental.UPSERT_USER_SUMMARY_SQL) > 0
     assert log.committed() == {0, 1, 2}
+
+
+def test_rows_two_weeks_late_still_count(spark, tmp_path):
+    """A file delivered after newer rows, holding answers 14 days older, is still counted."""
+    # Made-up answers for the test: three recent ones, then two from two weeks before.
+    newer = [(i, 1, "A010001001", "A010000001", 1, dt.datetime(2020, 6, 20, 10, 0, i), 5) for i in range(3)]
+    older = [(10 + i, 2, "A010001002", "A010000001", 0, dt.datetime(2020, 6, 6, 10, 0, i), 5) for i in range(2)]
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    for k, rows in enumerate((newer, older), start=1):
+        staged = tmp_path / f"staged{k}"
+        spark.createDataFrame(rows, ANSWER_LOG).coalesce(1).write.parquet(str(staged))
+        target = flat / f"train_log_{k}.parquet"
+        shutil.copy(next(staged.glob("part-*.parquet")), target)
+        stamp = time.time() + 10 * k
+        os.utime(target, (stamp, stamp))
+    result = progress.stream_hourly_activity(spark, str(flat), str(tmp_path / "work"))
+    hours = {r["hour_start"]: r["answers"] for r in result.collect()}
+    assert hours == {dt.datetime(2020, 6, 20, 10): 3, dt.datetime(2020, 6, 6, 10): 2}
