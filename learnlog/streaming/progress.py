@@ -81,17 +81,26 @@ def stream_tag_rates(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_hourly_activity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per event-time hour: answers, distinct learners, labelled answers and correct rate.
 
-    One-hour tumbling windows of the answer time.  Window state is kept for
-    the 15-day watermark delay, so rows up to 15 days behind later-timed rows
-    still count; older windows are final and leave the state store.
+    One-hour tumbling windows of the answer time.  The stream keeps one
+    state row per (hour, learner) with that learner's counts, so distinct
+    learners are never gathered into one set; the hourly totals, including
+    the exact learner count, are an aggregation over the stored per-learner
+    rows.  Window state is kept for the 15-day watermark delay, so rows up
+    to 15 days behind later-timed rows still count; older windows are final
+    and leave the state store.
     """
     work_dir = work_dir or new_work_dir(spark, "stream_hourly_activity")
     rows = clean_stream(read_log_stream(spark, data_dir))
-    agg = rows.groupBy(F.window(EVENT_TIME, "1 hour"), F.date_trunc("HOUR", F.col(TS)).alias("hour_start")).agg(
+    hour = F.date_trunc("HOUR", F.col(TS)).alias("hour_start")
+    agg = rows.groupBy(F.window(EVENT_TIME, "1 hour"), hour, USER).agg(
         F.count(F.lit(1)).alias("answers"),
-        F.size(F.collect_set(USER)).cast("long").alias("learners"),
         F.count(label()).alias("answered"),
-        F.avg(label()).alias("rate"),
+        F.count_if(F.col(ANSWER) == 1).alias("correct"),
+    )
+    per_learner = _run(spark, agg, work_dir, ["hour_start", USER], project=lambda b: b.drop("window"))
+    return per_learner.groupBy("hour_start").agg(
+        F.sum("answers").alias("answers"),
+        F.count(F.lit(1)).alias("learners"),
+        F.sum("answered").alias("answered"),
+        F.try_divide(F.sum("correct").cast("double"), F.sum("answered")).alias("rate"),
     )
-    out = _run(spark, agg, work_dir, ["hour_start"], project=lambda b: b.drop("window"))
-    return out.select("hour_start", "answers", "learners", "answered", "rate")
