@@ -5,7 +5,7 @@ are range-partitioned on the full order key (so even a huge learner is split
 across partitions), each partition is sorted and numbered locally, and the
 partition sizes - one number per partition - give each partition's offset.
 The numbered table is checkpointed before it is counted, so both reads see
-the same partitions.
+the same partitions; the offsets (one row per partition) are broadcast.
 """
 
 from __future__ import annotations
@@ -38,12 +38,16 @@ def global_positions(
         .withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     )
     numbered = materialize(local)
+    # One count per partition comes back: at most ``n`` numbers.
     sizes = sorted((r["_pid"], r["count"]) for r in numbered.groupBy("_pid").count().collect())
-    offsets, total = {}, 0
+    offsets, total = [], 0
     for pid, size in sizes:
-        offsets[pid] = total
+        offsets.append((pid, total))
         total += size
-    mapping = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else None
+    table = spark.createDataFrame(offsets, "_pid int, _offset long")
     first_id = F.shiftleft(F.col("_pid").cast("long"), 33)
-    offset = F.element_at(mapping, F.col("_pid")) if mapping is not None else F.lit(0)
-    return numbered.withColumn(name, (offset + F.col("_mid") - first_id).cast("long")).drop("_pid", "_mid")
+    return (
+        numbered.join(F.broadcast(table), "_pid", "left")
+        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_mid") - first_id).cast("long"))
+        .drop("_pid", "_mid", "_offset")
+    )

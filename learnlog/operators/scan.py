@@ -56,9 +56,10 @@ def time_chunks(
     each hot group has more than ``rows_per_chunk`` rows, so there are fewer
     than N / rows_per_chunk of them for N input rows.  ``_hot`` is a column
     that is constant within each (group, chunk); when no group is hot it is
-    the literal false.  The output is hash
-    partitioned by ``group_cols + [_chunk]`` so that the windows and joins
-    that follow need no further exchange of the large side.
+    the literal false.  The output is hash partitioned by
+    ``group_cols + [_chunk]`` (by ``group_cols`` alone when nothing was
+    split) so that the windows and joins that follow need no further
+    exchange of the large side.
     """
     secs = F.unix_timestamp(F.col(ts))
     hot = materialize(
