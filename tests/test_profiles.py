@@ -109,3 +109,15 @@ def test_class_histogram_densities_integrate_to_one(spark, sf001):
         key = (r["column"], r["class"])
         totals[key] = totals.get(key, 0.0) + r["density"] * (r["right_edge"] - r["left_edge"])
     assert totals and all(abs(v - 1.0) < 1e-9 for v in totals.values())
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (profiles.tag_mastery_curve, profiles.TAG_MASTERY_CURVE_SQL),
+        (profiles.item_difficulty_drift, profiles.ITEM_DIFFICULTY_DRIFT_SQL),
+    ],
+    ids=["tag_mastery_curve", "item_difficulty_drift"],
+)
+def test_added_profiles(spark, odd, job, sql):
+    assert assert_same(job(spark, odd), odd, sql) > 0

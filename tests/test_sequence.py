@@ -167,3 +167,9 @@ def test_prior_features_ignore_own_and_later_answers(spark):
         assert before[row_id] == after[row_id]
     # Row 4 follows row 3, so its previous answer reflects the flip.
     assert after[4][3] == 1 - before[4][3]
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1_000_000, 50])
+def test_sittings(spark, odd, rows_per_chunk):
+    got = sequences.test_sittings(spark, odd, rows_per_chunk=rows_per_chunk)
+    assert assert_same(got, odd, sequences.TEST_SITTINGS_SQL) > 0
