@@ -13,18 +13,18 @@ from learnlog.session import checkpoint_root
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, prune_empty: bool = False) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and cut its lineage.
 
     Used for small derived tables that are both measured and joined, so the
     work behind them runs once.  The checkpoint is reliable (shared storage),
-    so a lost executor does not lose it.  An empty result comes back as an
-    empty local table, which lets the optimizer drop the joins and
-    aggregations that read it.
+    so a lost executor does not lose it.  With ``prune_empty`` an empty
+    result comes back as an empty local table, which lets the optimizer drop
+    the joins and aggregations that read it.
     """
     checkpoint_root(df.sparkSession)
     written = df.checkpoint(eager=True)
-    if written.isEmpty():
+    if prune_empty and written.isEmpty():
         return written.limit(0)
     return written
 

@@ -43,6 +43,7 @@ def time_chunks(
     group_cols: Sequence[str],
     ts: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_chunk`` and ``_hot``: split groups larger than ``rows_per_chunk`` by time.
 
@@ -60,10 +61,16 @@ def time_chunks(
     ``group_cols + [_chunk]`` (by ``group_cols`` alone when nothing was
     split) so that the windows and joins that follow need no further
     exchange of the large side.
+
+    ``stats_source`` (default ``df``) is the table the group sizes and time
+    spans are counted from.  Chunks only need to be the same for every row of
+    a group, not exact, so a cheaper superset such as the raw log (before
+    de-duplication) serves as well.
     """
     secs = F.unix_timestamp(F.col(ts))
+    counted = df if stats_source is None else stats_source
     hot = materialize(
-        df.where(F.col(ts).isNotNull())
+        counted.where(F.col(ts).isNotNull())
         .groupBy(*group_cols)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
         .where(F.col("_n") > F.lit(rows_per_chunk))
@@ -71,7 +78,8 @@ def time_chunks(
             *group_cols,
             "_t0",
             ((F.col("_t1") - F.col("_t0") + 1) * F.lit(float(rows_per_chunk)) / F.col("_n")).alias("_width"),
-        )
+        ),
+        prune_empty=True,
     )
     if hot.isEmpty():
         # No group needs splitting: constant columns let the optimizer drop

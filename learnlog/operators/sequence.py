@@ -215,7 +215,7 @@ def _stage_elapsed(df: DataFrame) -> DataFrame:
         }
     )
     last = F.max(F.struct(F.col(TS), F.col(ROW_ID), F.col("raw_elapsed").alias("raw"), F.col(CHUNK).alias("c")))
-    hot = materialize(df.where(F.col(HOT)).select(USER, CHUNK, TEST, TS, ROW_ID, "raw_elapsed"))
+    hot = materialize(df.where(F.col(HOT)).select(USER, CHUNK, TEST, TS, ROW_ID, "raw_elapsed"), prune_empty=True)
     groups = (
         hot.groupBy(USER, TEST)
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("raw_elapsed").alias("_s"), last.alias("_last"))
@@ -253,7 +253,7 @@ def _stage_rolling(df: DataFrame) -> DataFrame:
             "_lsum": F.sum("elapsed").over(_prior(wl)),
         }
     )
-    hot = materialize(df.where(F.col(HOT)).select(USER, CHUNK, HOT, TS, ROW_ID, "elapsed"))
+    hot = materialize(df.where(F.col(HOT)).select(USER, CHUNK, HOT, TS, ROW_ID, "elapsed"), prune_empty=True)
     totals = hot.groupBy(USER, CHUNK).agg(F.sum("elapsed").alias("_s"))
     edges = _edge_rows(hot, {"e": F.col("elapsed")})
     ws = Window.partitionBy(USER).orderBy(CHUNK)
@@ -301,6 +301,7 @@ def user_sequence_features(
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     keys: Sequence[str] = PRIOR_KEYS,
     elapsed: bool = True,
+    chunk_stats: DataFrame | None = None,
 ) -> DataFrame:
     """Add every per-learner sequence feature (see the module docstring) to ``clean``.
 
@@ -308,11 +309,13 @@ def user_sequence_features(
     ``keys`` columns (first3 and mid3 are derived from the item id when
     missing).  One output row per input row.  With ``elapsed=False`` the
     elapsed, rolling3_time and user_prior_elapsed stages are skipped.
+    ``chunk_stats`` (userID, Timestamp rows; default ``clean``) is where
+    learner sizes are counted to decide the chunks.
     """
     base = clean
     if "first3" not in base.columns or "mid3" not in base.columns:
         base = item_id_parts(base)
-    base = time_chunks(base, [USER], TS, rows_per_chunk)
+    base = time_chunks(base, [USER], TS, rows_per_chunk, chunk_stats)
     return chunked_sequence_features(base, keys, elapsed).drop(CHUNK, HOT)
 
 

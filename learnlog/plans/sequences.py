@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from learnlog.operators import sequence
 from learnlog.operators.joins import materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK, prefix_aggregates, time_chunks
-from learnlog.plans.common import load_clean_log
+from learnlog.operators.cleaning import clean_log
+from learnlog.plans.common import load_clean_log, raw_logs
 from learnlog.plans.logs import CLEAN_LOG_SQL
 
 # Every sequence feature with plain windows over the whole learner; the last
@@ -157,8 +158,10 @@ FROM f GROUP BY userID, testId, sitting"""
 
 
 def _features(spark, data_dir, rows_per_chunk, keys=(), elapsed=False) -> DataFrame:
-    clean = load_clean_log(spark, data_dir)
-    return sequence.user_sequence_features(clean, rows_per_chunk=rows_per_chunk, keys=keys, elapsed=elapsed)
+    raw = raw_logs(spark, data_dir)
+    return sequence.user_sequence_features(
+        clean_log(raw), rows_per_chunk=rows_per_chunk, keys=keys, elapsed=elapsed, chunk_stats=raw
+    )
 
 
 def gap_since_previous(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
