@@ -81,3 +81,12 @@ def test_invalid_rows_never_reach_clean_log(spark):
         6: ["bad_item"],
         7: ["null_answer"],
     }
+
+
+def test_row_helpers(spark):
+    from learnlog.operators.cleaning import fill_missing, rows_with_answer
+
+    df = spark.createDataFrame([(1, -1, None), (2, 0, 3.0), (3, 1, None)], "row_id long, answerCode int, x double")
+    assert [r["row_id"] for r in rows_with_answer(df, -1).collect()] == [1]
+    filled = {r["row_id"]: r["x"] for r in fill_missing(df, ["x"], 0).collect()}
+    assert filled == {1: 0.0, 2: 3.0, 3: 0.0}

@@ -173,3 +173,21 @@ def test_prior_features_ignore_own_and_later_answers(spark):
 def test_sittings(spark, odd, rows_per_chunk):
     got = sequences.test_sittings(spark, odd, rows_per_chunk=rows_per_chunk)
     assert assert_same(got, odd, sequences.TEST_SITTINGS_SQL) > 0
+
+
+def test_group_edge_rows_match_edge_job(spark, odd):
+    from learnlog.operators.sequence import group_edge_rows
+    from learnlog.plans.common import load_clean_log
+
+    clean = load_clean_log(spark, odd)
+    edges = {(r["userID"], r["testId"], r["edge"]): r["row_id"] for r in sequences.test_edge_rows(spark, odd).collect()}
+    first = group_edge_rows(clean, ["userID", "testId"], n=1).collect()
+    last = group_edge_rows(clean, ["userID", "testId"], n=1, last=True).collect()
+    assert {(r["userID"], r["testId"]): r["row_id"] for r in first} == {
+        (u, t): rid for (u, t, e), rid in edges.items() if e == "first"
+    }
+    assert {(r["userID"], r["testId"]): r["row_id"] for r in last} == {
+        (u, t): rid for (u, t, e), rid in edges.items() if e == "last"
+    }
+    two = group_edge_rows(clean, ["userID", "testId"], n=2)
+    assert two.groupBy("userID", "testId").count().where("count > 2").count() == 0
