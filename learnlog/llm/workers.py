@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,15 +20,15 @@ cloudpickle.register_pickle_by_value(learnlog.llm)
 # Rows handed to the function at once; texts of one slice are in memory together.
 SLICE_ROWS = 256
 
-Rows = Iterable[tuple]
+Columns = Sequence[Sequence]
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[list[list]], Rows]], schema: str) -> DataFrame:
-    """Apply a function to slices of ``df`` and return its rows.
+def map_columns(df: DataFrame, make: Callable[[], Callable[[list[list]], Columns]], schema: str) -> DataFrame:
+    """Apply a function to slices of ``df`` and return what it makes of them.
 
     ``make`` is called once per task and returns the function, which gets the
-    columns of a slice as lists and yields tuples in the order of ``schema``.
-    String columns arrive as UTF-8 bytes.
+    columns of a slice as lists and returns columns in the order of
+    ``schema``, of any common length.  String columns arrive as UTF-8 bytes.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -38,10 +38,19 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[list[list]], Rows]], sc
         each = make()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
-                columns = [c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns]
-                rows = list(each(columns))
-                if rows:
-                    arrays = [pa.array(c, f.type) for c, f in zip(zip(*rows), arrow_schema)]
+                made = each([c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns])
+                arrays = [pa.array(c, f.type) for c, f in zip(made, arrow_schema)]
+                if arrays and len(arrays[0]):
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return df.select(*binary).mapInArrow(run, spark_schema)
+
+
+def map_rows(df: DataFrame, make: Callable[[], Callable[[list[list]], Iterable[tuple]]], schema: str) -> DataFrame:
+    """Like ``map_columns`` for functions that yield rows."""
+
+    def make_columns():
+        each = make()
+        return lambda columns: list(zip(*each(columns)))
+
+    return map_columns(df, make_columns, schema)
