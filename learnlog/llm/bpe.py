@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from learnlog.llm.workers import map_rows
 
 # Words remembered by a task; when full, the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 OUTPUTS = {
     "token_ids": "array<int>",
