@@ -13,6 +13,7 @@ import gc
 import hashlib
 import json
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 from learnlog.llm.workers import map_rows
 
-# Words remembered by a task; when full, the memory starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words remembered by a task; when full, the memory starts afresh.  Words with
+# their tokens take about half a kilobyte each.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PARTS = 150_000
 
 OUTPUTS = {
     "token_ids": "array<int>",
@@ -69,7 +72,7 @@ class WordEncoder:
         self.inner = models.BPE(vocab=model["vocab"], merges=[tuple(pair) for pair in model["merges"]])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens = {i: t for t, i in (model["vocab"] | self.special).items()}
-        self.written = {i: (str(i).encode(), t.encode()) for i, t in tokens.items()}
+        self.written = {i: (i, str(i).encode(), t.encode()) for i, t in tokens.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -80,16 +83,17 @@ class WordEncoder:
         self.ascii_pieces = regex.compile(rules[0]["pattern"]["Regex"]).findall
         bodies = (t.removesuffix(suffix) for t in model["vocab"])
         self.pairs = {t[i : i + 2] for t in bodies for i in range(len(t) - 1)}
-        self.fragment = lru_cache(REMEMBERED_WORDS)(self.encode_fragment)
-        self.piece = lru_cache(REMEMBERED_WORDS)(self.encode_piece)
+        self.fragment = lru_cache(REMEMBERED_PARTS)(self.encode_fragment)
+        self.piece = lru_cache(REMEMBERED_PARTS)(self.encode_piece)
 
-    def tokens(self, ids: tuple[int, ...]) -> Tokens:
-        written = [self.written[i] for i in ids]
-        return Tokens(ids, b" ".join([i for i, _ in written]), b" ".join([t for _, t in written]))
+    def tokens(self, ids: Sequence[int]) -> Tokens:
+        """Tokens by their ids; equal ids share one object."""
+        ids, id_texts, token_texts = zip(*[self.written[i] for i in ids]) if ids else ((), (), ())
+        return Tokens(ids, b" ".join(id_texts), b" ".join(token_texts))
 
     def encode_fragment(self, fragment: str, last: bool) -> Tokens:
         """Tokens of a fragment; only the last one of a piece carries the word end."""
-        return self.tokens(tuple([token.id for token in (self.ending if last else self.inner).tokenize(fragment)]))
+        return self.tokens([token.id for token in (self.ending if last else self.inner).tokenize(fragment)])
 
     def encode_piece(self, piece: str) -> Tokens:
         """Tokens of a piece (in byte-level characters), split at its certain cuts."""
