@@ -13,12 +13,14 @@ from learnlog.schema import ANSWER, ITEM, TEST, TS
 
 # An item id is "A", a three-digit category, a three-digit paper and a
 # three-digit question number.  Only ASCII digits are accepted.
-ITEM_ID_PATTERN = r"^A[0-9]{9}$"
+ITEM_ID_PATTERN = r"^A[0-9]{9}\z"
+
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def clean_item_id(col: Column | str = ITEM) -> Column:
-    """Item id with surrounding spaces removed and letters upper-cased."""
-    return F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Item id with surrounding white space removed and letters upper-cased."""
+    return F.upper(F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE)))
 
 
 def label(col: str = ANSWER) -> Column:

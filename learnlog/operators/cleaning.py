@@ -92,18 +92,24 @@ def clean_log(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """Invalid raw rows, one per (file, row_id), with every broken rule and the delivery count."""
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """Invalid raw rows as delivered, one per (file, row_id), with every broken rule and the delivery count."""
     reasons = F.array_compact(F.array(*[F.when(F.col(d), F.lit(d)) for d in DEFECTS]))
+    rest = [c for c in raw.columns if c not in ("file", ROW_ID)]
     return (
         with_defects(raw)
         .where(_any_defect())
-        .withColumn("reasons", F.array_sort(F.array_distinct(reasons)))
         .groupBy("file", ROW_ID)
-        .agg(F.first("reasons").alias("reasons"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.first(F.struct(*rest, F.array_sort(reasons).alias("reasons"))).alias("_r"), F.count(F.lit(1)).alias("copies"))
+        .select("file", ROW_ID, "_r.*", "copies")
     )
 
 
+def quarantined_rows(raw: DataFrame) -> DataFrame:
+    """The rejected rows by their keys only."""
+    return rejected_rows(raw).select("file", ROW_ID, "reasons", "copies")
+
+
 def arrival_lateness(raw: DataFrame, chunk_ids: int = ARRIVAL_CHUNK_IDS) -> DataFrame:
     """Per (file, row_id) with a timestamp: how far it lags earlier deliveries.
 

@@ -23,7 +23,7 @@ WITH raw AS (
   UNION ALL
   SELECT *, 'test_log' AS file FROM test_log
 ), valid AS (
-  SELECT *, upper(trim(assessmentItemID)) AS item_clean FROM raw
+  SELECT *, upper(trim(assessmentItemID, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS item_clean FROM raw
 ), valid2 AS (
   SELECT * FROM valid
   WHERE Timestamp IS NOT NULL AND answerCode IS NOT NULL
@@ -47,8 +47,8 @@ WITH raw AS (
   UNION ALL
   SELECT *, 'test_log' AS file FROM test_log
 ), f AS (
-  SELECT *, upper(trim(assessmentItemID)) AS item_clean,
-         coalesce(regexp_full_match(upper(trim(assessmentItemID)), 'A[0-9]{9}'), false) AS item_ok
+  SELECT *, upper(trim(assessmentItemID, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS item_clean,
+         coalesce(regexp_full_match(upper(trim(assessmentItemID, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), 'A[0-9]{9}'), false) AS item_ok
   FROM raw
 ), r AS (
   SELECT file, row_id,
@@ -89,8 +89,8 @@ WITH raw AS (
   UNION ALL
   SELECT *, 'test_log' AS file FROM test_log
 ), f AS (
-  SELECT *, upper(trim(assessmentItemID)) AS item_clean,
-         coalesce(regexp_full_match(upper(trim(assessmentItemID)), 'A[0-9]{9}'), false) AS item_ok
+  SELECT *, upper(trim(assessmentItemID, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS item_clean,
+         coalesce(regexp_full_match(upper(trim(assessmentItemID, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), 'A[0-9]{9}'), false) AS item_ok
   FROM raw
 ), flags AS (
   SELECT *, Timestamp IS NULL AS null_timestamp, answerCode IS NULL AS null_answer,
@@ -144,13 +144,14 @@ def ingest_answer_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validate both logs, write the quarantine and the clean log, return the clean log.
 
     Tables land under ``out_dir`` (default: a fresh folder under the
-    session's checkpoint root) as ``quarantine`` and ``clean_log``.  Both are
+    session's checkpoint root) as ``quarantine`` (whole raw rows with their
+    reasons, so that they can be mended and replayed) and ``clean_log``.  Both are
     written with overwrite from the same deterministic inputs, so a rerun
     after a stop yields the same tables.
     """
     out_dir = out_dir or new_work_dir(spark, "ingest")
     raw = raw_logs(spark, data_dir)
-    write_table(cleaning.quarantined_rows(raw), f"{out_dir}/quarantine")
+    write_table(cleaning.rejected_rows(raw), f"{out_dir}/quarantine")
     path = write_table(cleaning.clean_log(raw), f"{out_dir}/clean_log")
     return spark.read.parquet(path)
 

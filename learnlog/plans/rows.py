@@ -93,8 +93,7 @@ def attach_by_position(template: DataFrame, scored: DataFrame, value: str) -> Da
 def attach_predictions(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Fill the template by position with each test learner's prior correct rate.
 
-    A count mismatch between template and rows to score fails the job: the
-    result then has no rows.
+    A count mismatch between template and rows to score is an error.
     """
     clean = load_clean_log(spark, data_dir, reuse=True)
     prior = user_sequence_features(unlabelled_users(clean), rows_per_chunk=rows_per_chunk, keys=(), elapsed=False)
@@ -102,7 +101,7 @@ def attach_predictions(spark: SparkSession, data_dir: str, rows_per_chunk: int =
     template = read_table(spark, data_dir, "submission_template")
     out = attach_by_position(template, scored.select(ROW_ID, USER, "position", "user_beforeanswerrate"), "user_beforeanswerrate")
     if out is None:
-        return spark.createDataFrame([], "id bigint, row_id bigint, userID bigint, prediction double")
+        raise ValueError("submission template and rows to predict differ in number")
     return out
 
 

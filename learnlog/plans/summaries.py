@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.columns import item_id_parts, label, safe_ratio
 from learnlog.operators import aggregates
+from learnlog.operators.cleaning import labelled
 from learnlog.operators.joins import join_small, materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.operators.sequence import user_sequence_features
@@ -310,3 +311,18 @@ def approx_elapsed_quantiles(
     q = F.percentile_approx("elapsed", list(QUANTILES), QUANTILE_ACCURACY)
     out = rows.groupBy(TAG).agg(F.count(F.lit(1)).alias("timed"), q.alias("_q"))
     return out.select(TAG, "timed", *[F.col("_q")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUANTILES)])
+
+
+LEARNER_TAG_STATE_SQL = CLEAN_LOG_SQL + """
+SELECT userID, KnowledgeTag, count(*) AS attempts, count(*) FILTER (WHERE answerCode = 1) AS correct,
+       (count(*) FILTER (WHERE answerCode = 1)) / count(*) AS rate, max(Timestamp) AS last_ts
+FROM clean WHERE answerCode IN (0, 1) AND KnowledgeTag IS NOT NULL GROUP BY userID, KnowledgeTag"""
+
+
+def learner_tag_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner and knowledge tag: attempts, correct answers, rate and time of the latest one, for serving."""
+    answers = labelled(load_clean_log(spark, data_dir)).where(F.col(TAG).isNotNull())
+    counts = answers.groupBy(USER, TAG).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col(ANSWER) == 1).alias("correct"), F.max(TS).alias("last_ts")
+    )
+    return counts.select(USER, TAG, "attempts", "correct", (F.col("correct") / F.col("attempts")).alias("rate"), "last_ts")

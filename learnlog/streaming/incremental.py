@@ -10,9 +10,9 @@ work folder holds:
 - ``<table>/v=<k>``: the stored table after batch k;
 - ``commits/batch=<k>``: written last, once batch k is fully stored.
 
-A rerun with the same work folder skips committed batches and redoes an
-uncommitted one, overwriting its partial output, so nothing is lost or
-counted twice.
+A rerun with the same work folder goes on after the last committed delivery
+id of each file, so it merges whatever has arrived since.  An uncommitted batch
+is redone and overwrites its partial output: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -68,22 +68,28 @@ class Batch:
         return cond
 
 
-def plan_batches(raw: DataFrame, n_batches: int = DEFAULT_BATCHES) -> list[Batch]:
-    """Cut each file's delivery ids into ``n_batches`` equal ranges (one small aggregate)."""
+def plan_batches(
+    raw: DataFrame, n_batches: int = DEFAULT_BATCHES, stored: dict[str, int] | None = None, first: int = 0
+) -> list[Batch]:
+    """Cut the delivery ids that are not stored yet into batches (one small aggregate).
+
+    A batch takes an ``n_batches``-th of each file's whole range.  ``stored``
+    has the end of each file's stored range; batches start there and go on
+    until every file is used up.  They are numbered from ``first``.
+    """
     bounds = {r["file"]: (r["lo"], r["hi"]) for r in raw.groupBy("file").agg(
         F.min(ROW_ID).alias("lo"), F.max(ROW_ID).alias("hi")).collect()}
+    at = {name: max(lo, (stored or {}).get(name, lo)) for name, (lo, _) in bounds.items()}
     batches = []
-    for k in range(n_batches):
+    while any(at[name] <= hi for name, (_, hi) in bounds.items()):
         ranges = {}
         for name in LOG_FILES:
-            if name not in bounds:
-                continue
-            lo, hi = bounds[name]
-            width = (hi - lo + n_batches) // n_batches
-            start = lo + k * width
-            end = hi + 1 if k == n_batches - 1 else lo + (k + 1) * width
-            ranges[name] = (start, end)
-        batches.append(Batch(k, ranges))
+            if name in bounds and at[name] <= bounds[name][1]:
+                lo, hi = bounds[name]
+                end = min(hi + 1, at[name] + (hi - lo + n_batches) // n_batches)
+                ranges[name] = (at[name], end)
+                at[name] = end
+        batches.append(Batch(first + len(batches), ranges))
     return batches
 
 
@@ -108,6 +114,14 @@ class BatchLog:
             return set()
         return {r["batch"] for r in commits.select("batch").collect()}
 
+    def progress(self) -> tuple[dict[str, int], str | None]:
+        """End of each file's stored delivery ids, and the table after the last batch."""
+        commits = self._read(f"{self.work_dir}/commits")
+        if commits is None:
+            return {}, None
+        ends = {r["file"]: r["hi"] for r in commits.groupBy("file").agg(F.max("hi").alias("hi")).collect()}
+        return ends, commits.orderBy(F.desc("batch")).first()["version"]
+
     def commit(self, batch: Batch, version_path: str) -> None:
         """Record batch ``batch`` as complete (written after all its output)."""
         rows = [(batch.index, name, lo, hi, version_path) for name, (lo, hi) in batch.ranges.items()]
@@ -130,17 +144,21 @@ class BatchLog:
 
     def new_clean_rows(self, raw: DataFrame, batch: Batch) -> DataFrame:
         """Store and return batch's clean rows that repeat nothing stored earlier."""
-        arrived = materialize(clean_log(raw.where(batch.condition())).withColumn("bucket", learner_bucket()))
+        return self.store_new(raw.where(batch.condition()), batch.index)
+
+    def store_new(self, arrived: DataFrame, index: int) -> DataFrame:
+        """Store the clean rows among ``arrived`` raw rows that repeat nothing of earlier batches."""
+        arrived = materialize(clean_log(arrived).withColumn("bucket", learner_bucket()))
         # At most BUCKETS numbers come back to the Spark driver.
         buckets = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
-        seen = self.stored_clean(batch.index, buckets).withColumn("bucket", learner_bucket()).select(
+        seen = self.stored_clean(index, buckets).withColumn("bucket", learner_bucket()).select(
             *_CONTENT, "bucket"
         )
         cond = arrived["bucket"] == seen["bucket"]
         for c in _CONTENT:
             cond = cond & arrived[c].eqNullSafe(seen[c])
         new = arrived.join(seen, cond, "left_anti")
-        path = f"{self.work_dir}/clean/batch={batch.index}"
+        path = f"{self.work_dir}/clean/batch={index}"
         new.write.mode("overwrite").partitionBy("bucket").parquet(path)
         return self.spark.read.schema(CLEAN_LOG).parquet(path)
 
@@ -148,13 +166,9 @@ class BatchLog:
 def _run_batches(spark, data_dir, work_dir, n_batches, table, merge) -> DataFrame:
     raw = read_answer_logs(spark, data_dir)
     log = BatchLog(spark, work_dir)
-    done = log.committed()
-    current = None
-    for batch in plan_batches(raw, n_batches):
+    stored, current = log.progress()
+    for batch in plan_batches(raw, n_batches, stored, first=max(log.committed(), default=-1) + 1):
         version = f"{log.work_dir}/{table}/v={batch.index}"
-        if batch.index in done:
-            current = version
-            continue
         new_rows = log.new_clean_rows(raw, batch)
         previous = spark.read.parquet(current) if current else None
         merge(previous, new_rows, log, batch).write.mode("overwrite").parquet(version)

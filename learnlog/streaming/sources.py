@@ -19,23 +19,23 @@ from learnlog.schema import ANSWER, ANSWER_LOG, IS_TEST, ITEM, ROW_ID, TAG, TEST
 from learnlog.sources.tables import LOG_FILES
 
 EVENT_TIME = "event_time"
-# Rows may arrive up to two weeks after later-timed rows; state is kept a day longer.
-LATENESS = "15 days"
+# Rows may arrive up to 15 days after later-timed rows; state is kept a day longer.
+LATENESS = "16 days"
 
 
 def read_log_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Both log kinds as one stream of raw rows with a ``file`` column.
 
     ``data_dir`` is watched for files named like the log kind
-    (``train_log*.parquet``, ``test_log*.parquet``).
+    (``train_log*.parquet``, ``test_log*.parquet``), and for part files in
+    folders of such names.
     """
     parts = []
     for name in LOG_FILES:
         stream = (
             spark.readStream.schema(ANSWER_LOG)
-            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(data_dir)
+            .parquet(f"{data_dir}/{name}*.parquet")
             .withColumn("file", F.lit(name))
         )
         parts.append(stream)

@@ -90,3 +90,18 @@ def test_row_helpers(spark):
     assert [r["row_id"] for r in rows_with_answer(df, -1).collect()] == [1]
     filled = {r["row_id"]: r["x"] for r in fill_missing(df, ["x"], 0).collect()}
     assert filled == {1: 0.0, 2: 3.0, 3: 0.0}
+
+
+def test_item_ids_lose_all_surrounding_white_space(spark):
+    """Expected item ids are written out by hand; the rows are made up."""
+    import datetime as dt
+
+    from learnlog.operators import cleaning
+    from learnlog.schema import ANSWER_LOG
+
+    ids = ["\tA010001003", " a010001003\n", "A010001003\u3000", "A01000100\uff13", "A010001003x", "A010 001003"]
+    rows = [(i, i, item, "A010000001", 1, dt.datetime(2020, 1, 1), 5) for i, item in enumerate(ids)]
+    raw = spark.createDataFrame(rows, ANSWER_LOG).selectExpr("*", "'train_log' AS file")
+    assert {r["row_id"]: r["assessmentItemID"] for r in cleaning.clean_log(raw).collect()} == dict.fromkeys(range(3), "A010001003")
+    rejected = {r["row_id"]: (r["assessmentItemID"], r["reasons"]) for r in cleaning.rejected_rows(raw).collect()}
+    assert rejected == {i: (ids[i], ["bad_item"]) for i in (3, 4, 5)}

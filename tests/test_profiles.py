@@ -23,6 +23,7 @@ PROFILE_JOBS = [
 
 SUMMARY_JOBS = [
     ("user_summary", summaries.user_summary, summaries.USER_SUMMARY_SQL),
+    ("learner_tag_state", summaries.learner_tag_state, summaries.LEARNER_TAG_STATE_SQL),
     ("user_time_summary", summaries.user_time_summary, summaries.USER_TIME_SUMMARY_SQL),
     ("paper_usage", summaries.paper_usage, summaries.PAPER_USAGE_SQL),
     ("paper_composition", summaries.paper_composition, summaries.PAPER_COMPOSITION_SQL),

@@ -74,3 +74,19 @@ def test_rebalance_reaches_target_share(spark):
     assert abs(counts[1] / (counts[0] + counts[1]) - 0.4865) < 0.005
     again = rebalance(base.repartition(9), 0.4865, seed=3)
     assert again.count() == kept.count()
+
+
+def test_a_template_of_another_length_is_an_error(spark, tiny, tmp_path):
+    import os
+
+    import pytest
+
+    from learnlog.plans import models, rows
+
+    for name in ("train_log", "test_log"):
+        os.symlink(f"{tiny}/{name}.parquet", tmp_path / f"{name}.parquet")
+    template = spark.read.parquet(f"{tiny}/submission_template.parquet")
+    template.limit(template.count() - 1).write.parquet(str(tmp_path / "submission_template.parquet"))
+    for job in (rows.attach_predictions, models.user_item_factor_model, models.train_predict_submit):
+        with pytest.raises(ValueError, match="differ in number"):
+            job(spark, str(tmp_path))

@@ -82,3 +82,54 @@ def test_rows_two_weeks_late_still_count(spark, tmp_path):
     result = progress.stream_hourly_activity(spark, str(flat), str(tmp_path / "work"))
     hours = {r["hour_start"]: r["answers"] for r in result.collect()}
     assert hours == {dt.datetime(2020, 6, 20, 10): 3, dt.datetime(2020, 6, 6, 10): 2}
+
+
+def write_parts(spark, folder, name, *batches):
+    """Each batch of rows as a part file of the table ``name``; later batches are newer files."""
+    for k, rows in enumerate(batches):
+        staged = folder / f"staged-{name}-{k}-{time.time_ns()}"
+        spark.createDataFrame(rows, ANSWER_LOG).coalesce(1).write.parquet(str(staged))
+        (folder / "in" / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        target = folder / "in" / f"{name}.parquet" / f"part-{staged.name}.parquet"
+        shutil.copy(next(staged.glob("part-*.parquet")), target)
+        stamp = time.time() + 10 * k
+        os.utime(target, (stamp, stamp))
+
+
+def answer(row_id, user, when, code=1, item="A010001001"):
+    """A made-up answer."""
+    return (row_id, user, item, "A010000001", code, when, 5)
+
+
+def test_no_row_is_too_late_for_progress_and_tags(spark, tmp_path):
+    day = dt.datetime(2020, 6, 20, 10)
+    late = day - dt.timedelta(days=40)
+    repeated = answer(1, 1, day)
+    write_parts(spark, tmp_path, "train_log", [repeated], [answer(2, 2, late, 0), answer(3, 1, day)], [repeated])
+    write_parts(spark, tmp_path, "test_log", [answer(1, 3, day)])
+    source = str(tmp_path / "in")
+    users = {r["userID"]: (r["answered"], r["first_ts"]) for r in progress.stream_user_progress(spark, source).collect()}
+    assert users == {1: (1, day), 2: (1, late), 3: (1, day)}
+    assert [r["answered"] for r in progress.stream_tag_rates(spark, source).collect()] == [3]
+
+
+def test_hourly_activity_counts_rows_exactly_fifteen_days_late(spark, tmp_path):
+    day = dt.datetime(2020, 6, 20, 10)
+    late = day - dt.timedelta(days=15)
+    write_parts(spark, tmp_path, "train_log", [answer(1, 1, day)], [answer(2, 1, day)], [answer(3, 2, late)])
+    write_parts(spark, tmp_path, "test_log", [answer(1, 3, day)])
+    hours = {r["hour_start"]: r["answers"] for r in progress.stream_hourly_activity(spark, str(tmp_path / "in")).collect()}
+    assert hours == {day: 2, late: 1}
+
+
+def test_newly_arrived_rows_are_merged(spark, tmp_path):
+    day = dt.datetime(2020, 6, 20, 10)
+    work, source = str(tmp_path / "work"), str(tmp_path / "in")
+    write_parts(spark, tmp_path, "test_log", [answer(1, 9, day)])
+    write_parts(spark, tmp_path, "train_log", [answer(i, i % 3, day + dt.timedelta(hours=i)) for i in range(10)])
+    summary = incremental.upsert_user_summary(spark, source, work, n_batches=2)
+    assert sum(r["attempts"] for r in summary.collect()) == 11
+    write_parts(spark, tmp_path, "train_log", [answer(i, i % 5, day + dt.timedelta(hours=i)) for i in range(10, 25)])
+    for _ in range(2):
+        summary = incremental.upsert_user_summary(spark, source, work, n_batches=2)
+        assert sum(r["attempts"] for r in summary.collect()) == 26
