@@ -153,12 +153,13 @@ def remove_repeats(docs: DataFrame, window: int = 35, bitmap_bits: int = BITMAP_
             at, hashes = at[seen], hashes[seen]
             text = words.text[at]
             first = np.searchsorted(words.text, np.arange(len(texts)))
-            return [_signed(hashes), [ids[i] for i in text], np.array(keys, np.int64)[text], at - first[text]]
+            return [_signed(hashes), [ids[i] for i in text], np.array(keys, np.int32)[text], at - first[text]]
 
         return each
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    found = map_columns(keyed, candidates, f"hash bigint, doc_id {id_type}, text_key bigint, start int")
+    # The key tells apart rows that repeat an id with another text.
+    keyed = docs.select("doc_id", F.hash("text").alias("text_key"), "text")
+    found = map_columns(keyed, candidates, f"hash bigint, doc_id {id_type}, text_key int, start int")
     repeated = found.groupBy("hash").count().where("count > 1").select("hash")
     starts = (
         found.join(repeated, "hash", "left_semi")
