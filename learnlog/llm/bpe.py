@@ -9,25 +9,24 @@ words share their fragments, so each task remembers the tokens of both.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import json
 import re
-from collections.abc import Sequence
-from functools import lru_cache
-from itertools import chain
-from typing import NamedTuple
+from array import array
+from collections.abc import Callable
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlog.llm.workers import map_rows
 
-# Words remembered by a task; when full, the memory starts afresh.  Words with
-# their tokens take about half a kilobyte each.
+# Words, pieces and fragments remembered by a task, each with its token ids as
+# packed bytes: about 200 bytes an entry.  Longer ones are encoded each time.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_PARTS = 150_000
+LONGEST_REMEMBERED = 64
 
 OUTPUTS = {
     "token_ids": "array<int>",
@@ -38,28 +37,34 @@ OUTPUTS = {
 }
 
 
-class Tokens(NamedTuple):
-    """Tokens of a stretch of text: their ids, and ids and tokens written out with spaces between."""
+class Remembered(dict):
+    """Results of ``function`` by its argument; starts afresh when ``limit`` of them are kept."""
 
-    ids: tuple[int, ...]
-    id_text: bytes
-    token_text: bytes
+    def __init__(self, function: Callable[..., bytes], limit: int):
+        super().__init__()
+        self.function, self.limit = function, limit
 
+    def __missing__(self, text) -> bytes:
+        found = self.function(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self) >= self.limit:
+                self.clear()
+            self[text] = found
+        return found
 
-def joined(parts: list[Tokens]) -> Tokens:
-    """The tokens of consecutive stretches."""
-    if len(parts) == 1:
-        return parts[0]
-    ids, id_texts, token_texts = zip(*parts) if parts else ((), (), ())
-    return Tokens(tuple(chain.from_iterable(ids)), b" ".join(id_texts), b" ".join(token_texts))
+
+def packed(ids: list[int]) -> bytes:
+    """Token ids as consecutive 32-bit integers."""
+    return array("i", ids).tobytes()
 
 
 class WordEncoder:
     """Encodes words with the vocabulary, merges and text rules of a tokenizer file.
 
     The file must describe a BPE model over byte-level characters whose rules
-    treat white space only as a separator and keep the matches of a pattern.  ``encode`` takes one word in UTF-8,
-    without ASCII white space.
+    treat white space only as a separator and keep the matches of a pattern.
+    ``words`` maps a word in UTF-8, without ASCII white space, to its packed
+    token ids.
     """
 
     def __init__(self, definition: str):
@@ -68,11 +73,11 @@ class WordEncoder:
         spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         model = spec["model"]
         suffix = model["end_of_word_suffix"] or ""
-        self.ending = tokenizer.model
-        self.inner = models.BPE(vocab=model["vocab"], merges=[tuple(pair) for pair in model["merges"]])
+        # Only the last fragment of a piece carries the word end.
+        ending = tokenizer.model
+        inner = models.BPE(vocab=model["vocab"], merges=[tuple(pair) for pair in model["merges"]])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        tokens = {i: t for t, i in (model["vocab"] | self.special).items()}
-        self.written = {i: (i, str(i).encode(), t.encode()) for i, t in tokens.items()}
+        self.token_texts = {i: t.encode() for t, i in (model["vocab"] | self.special).items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -83,37 +88,29 @@ class WordEncoder:
         self.ascii_pieces = regex.compile(rules[0]["pattern"]["Regex"]).findall
         bodies = (t.removesuffix(suffix) for t in model["vocab"])
         self.pairs = {t[i : i + 2] for t in bodies for i in range(len(t) - 1)}
-        self.fragment = lru_cache(REMEMBERED_PARTS)(self.encode_fragment)
-        self.piece = lru_cache(REMEMBERED_PARTS)(self.encode_piece)
-
-    def tokens(self, ids: Sequence[int]) -> Tokens:
-        """Tokens by their ids; equal ids share one object."""
-        ids, id_texts, token_texts = zip(*[self.written[i] for i in ids]) if ids else ((), (), ())
-        return Tokens(ids, b" ".join(id_texts), b" ".join(token_texts))
+        self.inner = Remembered(lambda part: packed([t.id for t in inner.tokenize(part)]), REMEMBERED_PARTS)
+        self.ending = Remembered(lambda part: packed([t.id for t in ending.tokenize(part)]), REMEMBERED_PARTS)
+        self.pieces = Remembered(self.encode_piece, REMEMBERED_PARTS)
+        self.words = Remembered(self.encode_word, REMEMBERED_WORDS)
 
-    def encode_fragment(self, fragment: str, last: bool) -> Tokens:
-        """Tokens of a fragment; only the last one of a piece carries the word end."""
-        return self.tokens([token.id for token in (self.ending if last else self.inner).tokenize(fragment)])
-
-    def encode_piece(self, piece: str) -> Tokens:
-        """Tokens of a piece (in byte-level characters), split at its certain cuts."""
+    def encode_piece(self, piece: str) -> bytes:
+        """Token ids of a piece (in byte-level characters), split at its certain cuts."""
         pairs, start, parts = self.pairs, 0, []
         for cut in [i for i in range(1, len(piece)) if piece[i - 1 : i + 1] not in pairs]:
-            parts.append(self.fragment(piece[start:cut], False))
+            parts.append(self.inner[piece[start:cut]])
             start = cut
-        parts.append(self.fragment(piece[start:], True))
-        return joined([p for p in parts if p.ids])
+        return b"".join([*parts, self.ending[piece[start:]]])
 
-    def encode(self, word: bytes) -> Tokens:
+    def encode_word(self, word: bytes) -> bytes:
         text, parts = word.decode("utf-8", "replace"), []
         for part in self.special_pattern.split(text) if self.special_pattern else [text]:
             if part in self.special:
-                parts.append(self.tokens((self.special[part],)))
+                parts.append(packed([self.special[part]]))
             elif part.isascii() and part.isprintable():
-                parts += [self.piece(piece) for piece in self.ascii_pieces(part.translate(self.ascii))]
+                parts += [self.pieces[piece] for piece in self.ascii_pieces(part.translate(self.ascii))]
             elif part:
-                parts += [self.piece(piece) for piece, _ in self.split(self.normalise(part))]
-        return joined([p for p in parts if p.ids])
+                parts += [self.pieces[piece] for piece, _ in self.split(self.normalise(part))]
+        return b"".join(parts)
 
 
 def encode_texts(docs: DataFrame, definition: str, outputs: tuple[str, ...] = ("token_ids",)) -> DataFrame:
@@ -129,31 +126,22 @@ def encode_texts(docs: DataFrame, definition: str, outputs: tuple[str, ...] = ("
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def make():
-        encoder, known = WordEncoder(definition), {}
-        # The remembered words are many small objects without cycles, which
-        # the collector would walk through again and again.
-        gc.disable()
-
-        def learn(word: bytes) -> Tokens:
-            if len(known) >= REMEMBERED_WORDS:
-                known.clear()
-            known[word] = found = encoder.encode(word)
-            return found
+        encoder = WordEncoder(definition)
+
+        def written(name: str, ids: np.ndarray):
+            if name == "token_ids":
+                return ids
+            if name == "n_tokens":
+                return len(ids)
+            if name == "ids_sha256":
+                return hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest()
+            text = b" ".join(map(encoder.token_texts.__getitem__, ids.tolist()))
+            return text if name == "decoded" else hashlib.sha256(text).hexdigest()
 
         def each(columns):
             for doc_id, text in zip(*columns):
-                # Words without any token leave no trace.
-                words = [x for x in [known.get(w) or learn(w) for w in (text or b"").split()] if x.ids]
-                row = [doc_id]
-                for name in outputs:
-                    if name == "token_ids":
-                        row.append([i for w in words for i in w.ids])
-                    elif name == "n_tokens":
-                        row.append(sum([len(w.ids) for w in words]))
-                    else:
-                        written = b" ".join([w.id_text if name == "ids_sha256" else w.token_text for w in words])
-                        row.append(written if name == "decoded" else hashlib.sha256(written).hexdigest())
-                yield row
+                ids = np.frombuffer(b"".join(map(encoder.words.__getitem__, (text or b"").split())), np.int32)
+                yield doc_id, *(written(name, ids) for name in outputs)
 
         return each
 
