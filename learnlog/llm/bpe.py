@@ -24,8 +24,8 @@ from learnlog.llm.workers import map_rows
 
 # Words, pieces and fragments remembered by a task, each with its token ids as
 # packed bytes: about 200 bytes an entry.  Longer ones are encoded each time.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_PARTS = 150_000
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PARTS = 100_000
 LONGEST_REMEMBERED = 64
 
 OUTPUTS = {
@@ -99,7 +99,8 @@ class WordEncoder:
         for cut in [i for i in range(1, len(piece)) if piece[i - 1 : i + 1] not in pairs]:
             parts.append(self.inner[piece[start:cut]])
             start = cut
-        return b"".join([*parts, self.ending[piece[start:]]])
+        # A piece without cuts is remembered as a piece already.
+        return b"".join([*parts, self.ending[piece[start:]]]) if parts else self.ending.function(piece)
 
     def encode_word(self, word: bytes) -> bytes:
         text, parts = word.decode("utf-8", "replace"), []

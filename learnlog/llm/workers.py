@@ -42,6 +42,9 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[[list[list]], Columns
                 arrays = [pa.array(c, f.type) for c, f in zip(made, arrow_schema)]
                 if arrays and len(arrays[0]):
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            # Workers outlive their tasks; what they hold is missing elsewhere.
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return df.select(*binary).mapInArrow(run, spark_schema)
 
