@@ -8,6 +8,7 @@ Inputs are the saved tables ``model_predictions`` (model, id, prediction),
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,15 +36,16 @@ r AS (
          sum(mid_rank) FILTER (WHERE label = 1) AS rank_sum
   FROM r GROUP BY model
 )
-SELECT model, positives, negatives,
+SELECT model, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives,
        CASE WHEN positives > 0 AND negatives > 0
             THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc
-FROM c"""
+FROM (SELECT DISTINCT model FROM holdout_scores) LEFT JOIN c USING (model)"""
 
 HOLDOUT_ACCURACY_BY_MODEL_SQL = """
-SELECT model, count(*) AS scored,
-       avg(CASE WHEN (CASE WHEN score > 0.5 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END) AS accuracy
-FROM holdout_scores WHERE score IS NOT NULL GROUP BY model"""
+SELECT model, count(score) AS scored,
+       avg(CASE WHEN (CASE WHEN score > 0.5 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END)
+         FILTER (WHERE score IS NOT NULL) AS accuracy
+FROM holdout_scores GROUP BY model"""
 
 SELECT_MODELS_SQL = """
 SELECT p.model, p.id, p.prediction FROM model_predictions p
@@ -106,8 +108,10 @@ def predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC AUC of each model's validation scores."""
-    return metrics.roc_auc(_table(spark, data_dir, "holdout_scores"), ["model"])
+    """Exact ROC AUC of each model's validation scores; NULL for a model without scores."""
+    scores = _table(spark, data_dir, "holdout_scores")
+    measured = metrics.roc_auc(scores, ["model"])
+    return scores.select("model").distinct().join(measured, "model", "left").fillna(0, ["positives", "negatives"])
 
 
 def holdout_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +119,59 @@ def holdout_accuracy_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(_table(spark, data_dir, "holdout_scores"), ["model"])
 
 
+def least_error_weights(errors: np.ndarray, tolerance: float = 1e-6) -> np.ndarray:
+    """Weights of at least 0 with sum 1 that minimise the blend's mean squared error.
+
+    ``errors[i, j]`` is the mean product of the errors of models i and j.
+    Starts with the best single model and moves weight from the model whose
+    share costs most to the one that gains most, so the error only falls.
+    """
+    weights = np.zeros(len(errors))
+    weights[errors.diagonal().argmin()] = 1.0
+    for _ in range(100_000):
+        slope = errors @ weights
+        to, off = slope.argmin(), np.where(weights > 0, slope, -np.inf).argmax()
+        # The error is at most twice this difference above the minimum.
+        if weights @ slope - slope[to] <= tolerance * (weights @ slope):
+            break
+        bend = errors[to, to] + errors[off, off] - 2 * errors[to, off]
+        step = weights[off] if bend <= 0 else min(weights[off], (slope[off] - slope[to]) / bend)
+        weights[to] += step
+        weights[off] -= step
+    return weights
+
+
+def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn blend weights from the validation scores, and show what the blend gains.
+
+    Uses the validation rows that every model has scored and for which all
+    give the same label.  Spark reduces them to one mean error product per
+    pair of models; only that small matrix reaches the driver.  Returns per
+    model its weight, the rows used, and the mean squared errors of the model
+    alone and of the blend (NULL without any usable row).
+    """
+    scores = _table(spark, data_dir, "holdout_scores")
+    models = [r["model"] for r in scores.select("model").distinct().orderBy("model").collect()]
+    n = len(models)
+    by_row = scores.groupBy("row_id").agg(
+        F.min("label").alias("label"),
+        F.max("label").alias("_other"),
+        *[F.max(F.when(F.col("model") == m, F.col("score"))).alias(f"s{i}") for i, m in enumerate(models)],
+    )
+    usable = by_row.where(F.col("label") == F.col("_other")).dropna(subset=[f"s{i}" for i in range(n)])
+    error = [F.col(f"s{i}") - F.col("label") for i in range(n)]
+    pairs = [(i, j) for i in range(n) for j in range(i, n)]
+    used, *means = usable.agg(F.count(F.lit(1)), *[F.avg(error[i] * error[j]) for i, j in pairs]).first()
+    rows = [(m, None, used, None, None) for m in models]
+    if used and models:
+        errors = np.zeros((n, n))
+        for (i, j), mean in zip(pairs, means):
+            errors[i, j] = errors[j, i] = mean
+        w = least_error_weights(errors)
+        rows = [(m, float(w[i]), used, float(errors[i, i]), float(w @ errors @ w)) for i, m in enumerate(models)]
+    return spark.createDataFrame(rows, "model string, weight double, rows bigint, alone_error double, blend_error double")
+
+
 def selected_models(scores: DataFrame, weights: DataFrame | None = None, min_auc: float = MIN_PUBLIC_AUC) -> DataFrame:
     """Models with public AUC at least ``min_auc`` (and a blend weight when ``weights`` is given)."""
     sel = scores.where(F.col("auc") >= F.lit(min_auc)).select("model")

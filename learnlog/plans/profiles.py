@@ -302,17 +302,16 @@ TAG_MASTERY_CURVE_SQL = CLEAN_LOG_SQL + """
   SELECT *, row_number() OVER (PARTITION BY userID, KnowledgeTag ORDER BY Timestamp, row_id) AS attempt
   FROM clean WHERE KnowledgeTag IS NOT NULL
 )
-SELECT KnowledgeTag, CAST(attempt AS INTEGER) AS attempt, count(*) AS answered, count(DISTINCT userID) AS learners,
-       avg(answerCode) AS rate
+SELECT KnowledgeTag, CAST(attempt AS INTEGER) AS attempt, count(*) AS answered, avg(answerCode) AS rate
 FROM n WHERE answerCode IN (0, 1) GROUP BY KnowledgeTag, attempt"""
 
 ITEM_DIFFICULTY_DRIFT_SQL = _LABELLED_SQL + """
 , m AS (
-  SELECT assessmentItemID, month, count(*) AS answered, avg(answerCode) AS rate FROM l GROUP BY 1, 2
+  SELECT assessmentItemID, year, month, count(*) AS answered, avg(answerCode) AS rate FROM l GROUP BY 1, 2, 3
 )
-SELECT assessmentItemID, CAST(month AS INTEGER) AS month, answered, rate,
-       rate - lag(rate) OVER (PARTITION BY assessmentItemID ORDER BY month) AS rate_change
-FROM m"""
+SELECT m.assessmentItemID, CAST(m.year AS INTEGER) AS year, CAST(m.month AS INTEGER) AS month, m.answered, m.rate,
+       m.rate - p.rate AS rate_change
+FROM m LEFT JOIN m p ON p.assessmentItemID = m.assessmentItemID AND p.year * 12 + p.month = m.year * 12 + m.month - 1"""
 
 
 def tag_mastery_curve(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
@@ -328,18 +327,20 @@ def tag_mastery_curve(spark: SparkSession, data_dir: str, rows_per_chunk: int =
     rows = feats.where(F.col(TAG).isNotNull() & F.col(ANSWER).isin(0, 1)).withColumn(
         "attempt", (F.col("user_KnowledgeTag_beforecount") + 1).cast("int")
     )
-    return rows.groupBy(TAG, "attempt").agg(
-        F.count(F.lit(1)).alias("answered"), F.count_distinct(USER).alias("learners"), F.avg(ANSWER).alias("rate")
-    )
+    return rows.groupBy(TAG, "attempt").agg(F.count(F.lit(1)).alias("answered"), F.avg(ANSWER).alias("rate"))
 
 
 def item_difficulty_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per item and month: labelled answers, correct rate and its change from the item's previous month."""
+    """Per item, year and month: labelled answers, correct rate and its change from the month before.
+
+    The change is NULL if the item has no labelled answer in the calendar month before.
+    """
     monthly = (
         _labelled(spark, data_dir)
-        .groupBy(ITEM, "month")
+        .groupBy(ITEM, "year", "month")
         .agg(F.count(F.lit(1)).alias("answered"), F.avg(ANSWER).alias("rate"))
     )
-    # At most twelve rows per item: the window over an item's months stays small.
-    w = Window.partitionBy(ITEM).orderBy("month")
-    return monthly.withColumn("rate_change", F.col("rate") - F.lag("rate").over(w))
+    # One row per item and month: the window over an item's months stays small.
+    number = F.col("year") * 12 + F.col("month")
+    w = Window.partitionBy(ITEM).orderBy(number).rangeBetween(-1, -1)
+    return monthly.withColumn("rate_change", F.col("rate") - F.first("rate").over(w))

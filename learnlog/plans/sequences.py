@@ -144,7 +144,7 @@ TEST_SITTINGS_SQL = CLEAN_LOG_SQL + """
 , g AS (
   SELECT *, lag(Timestamp) OVER (PARTITION BY userID, testId ORDER BY Timestamp, row_id) AS prev_ts FROM clean
 ), f AS (
-  SELECT *, sum(CASE WHEN prev_ts IS NULL OR date_diff('second', prev_ts, Timestamp) > 3600 THEN 1 ELSE 0 END)
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR Timestamp - prev_ts > INTERVAL 1 HOUR THEN 1 ELSE 0 END)
               OVER (PARTITION BY userID, testId ORDER BY Timestamp, row_id
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sitting
   FROM g
@@ -280,7 +280,7 @@ def test_sittings(
     chunked = time_chunks(clean, ["userID", "testId"], "Timestamp", rows_per_chunk)
     order = ["Timestamp", "row_id"]
     with_prev = prefix_aggregates(chunked, ["userID", "testId"], order, {"_prev": ("max", F.col("Timestamp"))})
-    gap = F.timestamp_diff("SECOND", F.col("_prev"), F.col("Timestamp"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("Timestamp")) / F.lit(1e6)
     starts = materialize(
         with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds), 1).otherwise(0)).drop(
             "_prev"
