@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.llm import bpe, exact_dedup, language, mixing, queries, simhash
-from learnlog.llm.storage import stored, table
+from learnlog.llm.storage import stored, table, with_row_key
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -50,10 +50,11 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mix the sources; a document that the mix takes twice comes twice."""
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mix = mixing.mix_sources(sizes, queries.source_weights(docs), share=1.5, max_repeats=2)
-    copies = mix.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    keyed = with_row_key(docs)
+    sizes = keyed.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), "_row")
+    mix = mixing.mix_sources(sizes, queries.source_weights(docs), share=1.5, max_repeats=2, carried=["_row"])
+    copies = mix.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return keyed.join(copies, "_row").select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ window.  A source that holds most of the rows is spread like any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,13 +78,15 @@ def mix_sources(
     share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 0,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document.
 
     ``sizes`` has ``doc_id, source, size`` (tokens); ``weights`` has one row
     ``source, weight`` per source, NULL being a source of its own.  Returns
     ``doc_id, source, size, source_size, target, copies, taken``, one row per
-    row of ``sizes``; ``taken`` is ``copies * size``.
+    row of ``sizes``; ``taken`` is ``copies * size``.  The columns in
+    ``carried`` come along, such as a key that tells rows with equal ids apart.
 
     Documents are taken whole, up to ``max_repeats`` times.  Documents
     without tokens are taken never.  Rows repeating an id are separate
@@ -92,7 +96,7 @@ def mix_sources(
     """
     key = F.when(F.col("source").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), F.col("source")))
     sizes = stored(
-        sizes.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "mix-sizes"
+        sizes.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), *carried), "mix-sizes"
     ).withColumn("_key", key)
     totals = sizes.groupBy("_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     weights = weights.where(F.col("weight") > 0).select(key.alias("_key"), F.col("weight").cast("double"))
@@ -112,14 +116,14 @@ def mix_sources(
         .withColumn("_at", unit)
         .withColumn("_range", F.floor(F.col("_at") * F.col("_ranges")))
     )
-    queued = stored(_running_total(queued, ["_key"], "_range", ["_at", "doc_id", "size"], "size", "_sent"), "mix-queues")
+    queued = stored(_running_total(queued, ["_key"], "_range", ["_at", "doc_id", "size", *carried], "size", "_sent"), "mix-queues")
 
     cut = _cut(queued, max_repeats)
     copies = sum((_finish(i) <= F.lit(cut)).cast("long") for i in range(max_repeats))
     return (
         queued.withColumn("copies", F.when((F.col("size") > 0) & (F.col("target") > 0), copies).otherwise(0).cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+        .select("doc_id", "source", "size", "source_size", "target", "copies", "taken", *carried)
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with ``_row``, a key that no two rows share and every reading finds again.
+
+    A row is known by its place in its Parquet file.  What is not simply a
+    table of such files is written first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    # Above a join or a sample, rows of a file can come more than once.
+    if df._jdf.queryExecution().analyzed().children().isEmpty():
+        try:
+            return df.withColumn("_row", place)
+        except AnalysisException:  # Only Parquet files number their rows.
+            pass
+    return stored(df, "keyed-rows").withColumn("_row", place)
+
+
 def labelled_sample(labels: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows of ``labels`` (with a ``doc_id``), the same ones in every run.
 
