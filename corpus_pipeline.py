@@ -18,34 +18,42 @@ from learnlog.llm import bpe, exact_dedup, language, mixing, queries, simhash
 from learnlog.llm.storage import stored, table, with_row_key
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the documents in ``dropped``.
+def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without the rows whose ``_row`` is in ``dropped``, and without that column.
 
-    The ids are written first: Spark then knows their size, and leaves the
-    texts where they are if the ids can go to all tasks.
+    The keys are written first: Spark then knows their size, and leaves the
+    texts where they are if the keys can go to all tasks.
     """
-    return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+    return keyed.join(stored(dropped, "dropped"), "_row", "left_anti").drop("_row")
+
+
+def ranked(keyed: DataFrame) -> DataFrame:
+    """The texts with a ``doc_id`` that is unique: the given one, then the row's key; missing ids come last."""
+    return keyed.select(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row").alias("doc_id"), "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no known language, those without letters among them."""
     none = F.lit(None).cast("string")
-    evidence = docs.select(
-        F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), none.alias("suffix"), F.col("source").alias("host")
+    keyed = with_row_key(docs)
+    evidence = keyed.select(
+        F.col("_row").alias("id"), "text", F.col("lang").alias("declared"), none.alias("suffix"), F.col("source").alias("host")
     )
     found = language.identify_languages(evidence, language.fit_languages(docs))
-    return without(docs, found.where(~F.col("accepted")).select(F.col("id").alias("doc_id")))
+    return without(keyed, found.where(~F.col("accepted")).select(F.col("id").alias("_row")))
 
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return without(docs, exact_dedup.duplicate_texts(docs).where(~F.col("kept")).select("doc_id"))
+    keyed = with_row_key(docs)
+    return without(keyed, exact_dedup.duplicate_texts(ranked(keyed)).where(~F.col("kept")).select("doc_id._row"))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicates(ranked(keyed), shingle_words=3, max_distance=3)
+    return without(keyed, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id._row"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
