@@ -18,15 +18,15 @@ from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlog.llm.storage import labelled_sample, stored
+from learnlog.llm.storage import stored
 from learnlog.llm.workers import map_rows
 
 UNKNOWN = "und"
 
-# Labelled texts the character model is fitted on, at most.
+# Labelled texts the character model is fitted on, at most; all languages share them.
 TRAINING_TEXTS = 5_000
 
 # Hashed sequences of three bytes.
@@ -58,15 +58,39 @@ def grams(text: bytes | None) -> np.ndarray:
     return (joined * np.uint32(0x9E3779B1)) >> np.uint32(32 - GRAM_BITS)
 
 
+def training_sample(texts: DataFrame, limit: int) -> DataFrame:
+    """``lang, text`` of at most ``limit`` different labelled rows, the same ones in every run.
+
+    Every language has a first text before any has a second one, and so on:
+    rare languages give all they have, and the others share the rest evenly.
+    """
+    order = F.xxhash64(F.col("doc_id").cast("string"), "text", F.lit("sample"))
+    labelled = texts.where("lang is not null").select("lang", "text", order.alias("_order"))
+    rows = stored(labelled.select("lang", "_order").distinct(), "labelled-rows")
+    rows = rows.withColumn("_range", F.shiftright("_order", 52))
+    # Only the first ranges of a language are ranked, not all rows of a frequent one.
+    before = Window.partitionBy("lang").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("lang", "_range").agg(F.count("*").alias("_rows"))
+    first = ranges.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).where(F.col("_before") < limit)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
+    chosen = (
+        rows.join(first.select("lang", "_range"), ["lang", "_range"])
+        .withColumn("_rank", rank)
+        .orderBy("_rank", "_order", "lang")
+        .limit(limit)
+        .select("lang", "_order")
+    )
+    return labelled.join(F.broadcast(chosen), ["lang", "_order"]).dropDuplicates(["lang", "_order"]).select("lang", "text")
+
+
 def fit_languages(texts: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel:
     """Count byte sequences per language over at most ``limit`` labelled texts.
 
     ``texts`` has ``doc_id, text, lang``; rows without a language are left
-    out.  The counts are summed by Spark; at most ``2**GRAM_BITS`` per language
+    out, and every language is learned as long as there are no more than
+    ``limit``.  The counts are summed by Spark; at most ``2**GRAM_BITS`` per language
     come back.
     """
-    sample = labelled_sample(texts.select("doc_id", "lang").where("lang is not null"), limit)
-    chosen = texts.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("lang", "text")
 
     def make():
         def each(columns):
@@ -76,7 +100,7 @@ def fit_languages(texts: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageMode
 
         return each
 
-    counts = map_rows(chosen, make, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = map_rows(training_sample(texts, limit), make, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     found = counts.toArrow()
     languages = sorted(set(found["lang"].to_pylist()))
     table = np.full((2**GRAM_BITS, len(languages)), 0.5)

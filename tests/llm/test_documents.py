@@ -216,6 +216,16 @@ def test_languages(spark):
     assert not found[3]["accepted"] and all(0 < r["confidence"] <= 1 for r in found.values())
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"the cat and the hat {i}", "en") for i in range(400)] + [(None, "der hund", "de"), (7, "кот и пёс", "ru")]
+    # One row comes many times; it is one text to learn from.
+    rows += [(500, "le chat", "fr")] * 50
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = Counter(r["lang"] for r in language.training_sample(texts, 10).collect())
+    assert sample == {"en": 7, "de": 1, "ru": 1, "fr": 1}
+    assert language.fit_languages(texts, 10).languages == ["de", "en", "fr", "ru", language.UNKNOWN]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     for result in (
