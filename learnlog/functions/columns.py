@@ -19,8 +19,12 @@ WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def clean_item_id(col: Column | str = ITEM) -> Column:
-    """Item id with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE)))
+    """Item id with surrounding white space removed and letters upper-cased.
+
+    Nearly all ids are clean already; only the others are worked on.
+    """
+    item = F.col(col) if isinstance(col, str) else col
+    return F.when(item.rlike(ITEM_ID_PATTERN), item).otherwise(F.upper(F.btrim(item, F.lit(WHITE_SPACE))))
 
 
 def label(col: str = ANSWER) -> Column:

@@ -21,7 +21,7 @@ from learnlog.plans.logs import CLEAN_LOG_SQL
 from learnlog.session import new_work_dir
 from learnlog.streaming.incremental import BatchLog
 from learnlog.streaming.sinks import BATCH, changelog_writer, latest, run_available
-from learnlog.streaming.sources import EVENT_TIME, clean_stream, read_log_stream
+from learnlog.streaming.sources import EVENT_TIME, clean_stream, log_streams, read_log_stream
 from learnlog.schema import ANSWER, TAG, TS, USER
 
 # What each stream converges to, stated over the clean log of the batch tables.
@@ -117,7 +117,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str, work_dir: str | N
     and leave the state store.
     """
     work_dir = work_dir or new_work_dir(spark, "stream_hourly_activity")
-    rows = clean_stream(read_log_stream(spark, data_dir))
+    rows = clean_stream(log_streams(spark, data_dir))
     hour = F.date_trunc("HOUR", F.col(TS)).alias("hour_start")
     agg = rows.groupBy(F.window(EVENT_TIME, "1 hour"), hour, USER).agg(
         F.count(F.lit(1)).alias("answers"),

@@ -11,6 +11,8 @@ after later-timed rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ EVENT_TIME = "event_time"
 LATENESS = "16 days"
 
 
-def read_log_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Both log kinds as one stream of raw rows with a ``file`` column.
+def log_streams(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> list[DataFrame]:
+    """One stream of raw rows with a ``file`` column per log kind.
 
     ``data_dir`` is watched for files named like the log kind
     (``train_log*.parquet``, ``test_log*.parquet``), and for part files in
@@ -39,20 +41,34 @@ def read_log_stream(spark: SparkSession, data_dir: str, files_per_trigger: int =
             .withColumn("file", F.lit(name))
         )
         parts.append(stream)
-    return parts[0].unionByName(parts[1])
+    return parts
+
+
+def read_log_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Both log kinds as one stream of raw rows."""
+    train, test = log_streams(spark, data_dir, files_per_trigger)
+    return train.unionByName(test)
 
 
-def clean_stream(raw: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Valid rows with cleaned item ids, each answer once, with an event-time watermark.
+def clean_stream(parts: list[DataFrame], lateness: str = LATENESS) -> DataFrame:
+    """Valid rows of all streams with cleaned item ids, each answer once.
 
-    ``event_time`` is the zone-less Timestamp read as UTC, which is what the
-    watermark and time windows need.
+    Every stream has its own watermark, and the slowest one counts: a log of
+    few files, read to its end early, doesn't make rows of the others late.
     """
+    valid = [_valid_rows(raw).withWatermark(EVENT_TIME, lateness) for raw in parts]
+    return reduce(DataFrame.unionByName, valid).dropDuplicatesWithinWatermark(
+        [IS_TEST, USER, ITEM, TEST, ANSWER, TS, TAG]
+    )
+
+
+def _valid_rows(raw: DataFrame) -> DataFrame:
+    """Valid rows with ``event_time``: the zone-less Timestamp read as UTC, as watermarks and time windows need it."""
     flagged = with_defects(raw)
     valid = flagged
     for d in DEFECTS:
         valid = valid.where(~F.col(d))
-    rows = valid.select(
+    return valid.select(
         ROW_ID,
         USER,
         F.col("item_clean").alias(ITEM),
@@ -63,6 +79,3 @@ def clean_stream(raw: DataFrame, lateness: str = LATENESS) -> DataFrame:
         (F.col("file") == "test_log").alias(IS_TEST),
         F.timestamp_seconds(F.unix_timestamp(F.col(TS))).alias(EVENT_TIME),
     )
-    return rows.withWatermark(EVENT_TIME, lateness).dropDuplicatesWithinWatermark(
-        [IS_TEST, USER, ITEM, TEST, ANSWER, TS, TAG]
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from learnlog.plans import ensemble, features, sequences
+from learnlog.plans import ensemble, features, logs, sequences
 
 
 def _plan(df) -> str:
@@ -35,4 +35,11 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert schemas
     for line in schemas:
         assert "row_id" not in line
-    assert "PushedFilters: [IsNotNull(score)]" in plan
+
+
+def test_filters_reach_the_scan(spark, sf001):
+    plan = _plan(logs.labelled_rows(spark, sf001))
+    filters = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert filters
+    for line in filters:
+        assert "IsNotNull(Timestamp)" in line and "In(answerCode, [0,1])" in line

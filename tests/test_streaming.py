@@ -122,6 +122,15 @@ def test_hourly_activity_counts_rows_exactly_fifteen_days_late(spark, tmp_path):
     assert hours == {day: 2, late: 1}
 
 
+def test_a_log_of_few_files_makes_no_rows_of_the_other_late(spark, tmp_path):
+    first = dt.datetime(2020, 1, 1, 10)
+    parts = [[answer(k, k, first + dt.timedelta(days=30 * k))] for k in range(12)]
+    write_parts(spark, tmp_path, "train_log", *parts)
+    write_parts(spark, tmp_path, "test_log", [answer(1, 99, first + dt.timedelta(days=360))])
+    hours = progress.stream_hourly_activity(spark, str(tmp_path / "in")).collect()
+    assert len(hours) == 13 and all(r["answers"] == 1 for r in hours)
+
+
 def test_newly_arrived_rows_are_merged(spark, tmp_path):
     day = dt.datetime(2020, 6, 20, 10)
     work, source = str(tmp_path / "work"), str(tmp_path / "in")
