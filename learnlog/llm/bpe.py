@@ -14,6 +14,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable
+from weakref import WeakMethod
 
 import numpy as np
 import regex
@@ -53,6 +54,12 @@ class Remembered(dict):
         return found
 
 
+def weakly(method: Callable[..., bytes]) -> Callable[..., bytes]:
+    """Call ``method`` without keeping its object alive."""
+    reference = WeakMethod(method)
+    return lambda text: reference()(text)
+
+
 def packed(ids: list[int]) -> bytes:
     """Token ids as consecutive 32-bit integers."""
     return array("i", ids).tobytes()
@@ -90,8 +97,9 @@ class WordEncoder:
         self.pairs = {t[i : i + 2] for t in bodies for i in range(len(t) - 1)}
         self.inner = Remembered(lambda part: packed([t.id for t in inner.tokenize(part)]), REMEMBERED_PARTS)
         self.ending = Remembered(lambda part: packed([t.id for t in ending.tokenize(part)]), REMEMBERED_PARTS)
-        self.pieces = Remembered(self.encode_piece, REMEMBERED_PARTS)
-        self.words = Remembered(self.encode_word, REMEMBERED_WORDS)
+        # Weak references, so that the encoder and all it remembers go with their task.
+        self.pieces = Remembered(weakly(self.encode_piece), REMEMBERED_PARTS)
+        self.words = Remembered(weakly(self.encode_word), REMEMBERED_WORDS)
 
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of a piece (in byte-level characters), split at its certain cuts."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +20,38 @@ import learnlog.llm
 # have the library installed.
 cloudpickle.register_pickle_by_value(learnlog.llm)
 
-# Rows handed to the function at once; texts of one slice are in memory together.
+# Rows and bytes of text handed to the function at once; only a longer text
+# makes a larger slice, of its own.
 SLICE_ROWS = 256
+SLICE_BYTES = 4 * 2**20
 
 Columns = Sequence[Sequence]
 
 
-def map_columns(df: DataFrame, make: Callable[[], Callable[[list[list]], Columns]], schema: str) -> DataFrame:
+def slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of at most ``rows`` rows and ``size`` bytes of text, or one longer row."""
+    held = np.zeros(batch.num_rows + 1, np.int64)
+    for column in batch.columns:
+        if pa.types.is_binary(column.type):
+            held[1:] += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    held = held.cumsum()
+    at = 0
+    while at < batch.num_rows:
+        end = int(np.searchsorted(held, held[at] + size, "right")) - 1
+        end = min(max(end, at + 1), at + rows, batch.num_rows)
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def map_columns(
+    df: DataFrame, make: Callable[[], Callable[[list[list]], Columns]], schema: str, rows: int = SLICE_ROWS
+) -> DataFrame:
     """Apply a function to slices of ``df`` and return what it makes of them.
 
     ``make`` is called once per task and returns the function, which gets the
     columns of a slice as lists and returns columns in the order of
     ``schema``, of any common length.  String columns arrive as UTF-8 bytes.
+    A slice has at most ``rows`` rows.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -37,23 +60,28 @@ def map_columns(df: DataFrame, make: Callable[[], Callable[[list[list]], Columns
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = make()
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                made = each([c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns])
+            for part in slices(batch, rows):
+                made = each([c.to_pylist() for c in part.columns])
                 arrays = [pa.array(c, f.type) for c, f in zip(made, arrow_schema)]
                 if arrays and len(arrays[0]):
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                del part, made, arrays
             # Workers outlive their tasks; what they hold is missing elsewhere.
             del batch
             pa.default_memory_pool().release_unused()
+        del each
+        gc.collect()
 
     return df.select(*binary).mapInArrow(run, spark_schema)
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[list[list]], Iterable[tuple]]], schema: str) -> DataFrame:
+def map_rows(
+    df: DataFrame, make: Callable[[], Callable[[list[list]], Iterable[tuple]]], schema: str, rows: int = SLICE_ROWS
+) -> DataFrame:
     """Like ``map_columns`` for functions that yield rows."""
 
     def make_columns():
         each = make()
         return lambda columns: list(zip(*each(columns)))
 
-    return map_columns(df, make_columns, schema)
+    return map_columns(df, make_columns, schema, rows)
