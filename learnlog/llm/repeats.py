@@ -1,8 +1,9 @@
 """Remove passages that occur more than once in a collection of texts.
 
-Every run of ``window`` words is compared with every other one, by 64-bit
-hashes that are computed for all positions of a text at once.  To compare few
-of them, a window is known by its anchor, the phrase in it with the smallest
+Every run of ``window`` words is compared with every other one, by two
+independent hashes (95 bits, one of them modulo a prime) that are computed for
+all positions of a text at once.  Among 10**13 runs, the chance that any two
+different ones meet is below one in a hundred.  To compare few of them, a window is known by its anchor, the phrase in it with the smallest
 hash: equal windows have equal anchors, and neighbouring windows mostly share
 theirs.  Anchors are counted first.  Where an anchor occurs only once, so does
 every window around it; only the others are brought together by their hash.
@@ -13,9 +14,11 @@ share a bit by chance cost extra comparisons, never a wrong result.
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,52 +31,54 @@ ANCHOR_WORDS = 8
 # Size of the bitmap of repeated anchors, which every task gets: 16 MB.
 BITMAP_BITS = 2**27
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
+# Bits by which anchors are counted.
+ANCHOR_BITS = 40
+
 _BASE = 0x9E3779B97F4A7C15
+_PRIME = 2**31 - 1
 
 
 class Powers:
-    """Powers of an odd number and of its inverse modulo 2**64, as many as were asked for."""
+    """Powers of a base and of its inverse, as many as were asked for, modulo 2**64 or a prime below 2**32."""
 
-    def __init__(self):
+    def __init__(self, prime: int = 0):
+        self.prime = np.uint64(prime)
         self.up = self.down = np.ones(1, np.uint64)
 
+    def reduced(self, values: np.ndarray) -> np.ndarray:
+        return values % self.prime if self.prime else values
+
     def grow(self, n: int) -> None:
+        modulus = int(self.prime) or 2**64
         while len(self.up) < n:
             step = len(self.up)
-            self.up = np.concatenate([self.up, self.up * np.uint64(pow(_BASE, step, 2**64))])
-            self.down = np.concatenate([self.down, self.down * np.uint64(pow(_BASE, -step, 2**64))])
+            self.up = np.concatenate([self.up, self.reduced(self.up * np.uint64(pow(_BASE, step, modulus)))])
+            self.down = np.concatenate([self.down, self.reduced(self.down * np.uint64(pow(_BASE, -step, modulus)))])
 
 
 class Words(NamedTuple):
-    """The words of several texts in a row: offsets in ``data``, number of their text and hash."""
+    """The words of several texts in a row: the number of their text and two independent hashes."""
 
-    data: bytes
-    start: np.ndarray
-    end: np.ndarray
     text: np.ndarray
     hash: np.ndarray
+    check: np.ndarray
 
 
 def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, powers: Powers) -> np.ndarray:
     """Hash of ``values[start:end]`` for all pairs of offsets, independent of where the run stands."""
     powers.grow(len(values) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers.up[: len(values)], dtype=np.uint64)])
-    return mix((sums[end] - sums[start]) * powers.down[start])
+    terms = powers.reduced(values * powers.up[: len(values)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+    return powers.reduced(powers.reduced(sums[end] - sums[start]) * powers.down[start])
 
 
-def split_words(texts: list[bytes | None], powers: Powers) -> Words:
+def split_words(texts: list[bytes | None]) -> Words:
     """Words between ASCII white space."""
-    data = b"\n".join([t or b"" for t in texts]) + b"\n"
-    codes = np.frombuffer(data, np.uint8)
-    space = np.concatenate([[True], _SPACE[codes]])
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    start, end = edges[::2], edges[1::2]
-    begins = np.cumsum([0, *(len(t or b"") + 1 for t in texts)])
-    text = np.searchsorted(begins, start, "right") - 1
-    return Words(data, start, end, text, run_hashes(_BYTE[codes], start, end, powers))
+    words = [(t or b"").split() for t in texts]
+    text = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+    digests = b"".join(map(xxhash.xxh3_128_digest, chain.from_iterable(words)))
+    values = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+    return Words(text, values[:, 0].copy(), values[:, 1] % np.uint64(_PRIME))
 
 
 def windows(words: Words, window: int, powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,12 +87,12 @@ def windows(words: Words, window: int, powers: Powers) -> tuple[np.ndarray, np.n
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
     at = np.flatnonzero(words.text[:n] == words.text[window - 1 :])
-    hashes = run_hashes(words.hash, at, at + window, powers)
+    hashes = mix(run_hashes(words.hash, at, at + window, powers))
     phrase = min(ANCHOR_WORDS, window)
     first = np.arange(len(words.hash) - phrase + 1)
     low = np.uint64(2**32 - 1)
     # The smallest hash in front, its position behind: the leftmost wins a tie.
-    best = (run_hashes(words.hash, first, first + phrase, powers) & ~low) | first.astype(np.uint64)
+    best = (mix(run_hashes(words.hash, first, first + phrase, powers)) & ~low) | first.astype(np.uint64)
     length, width = 1, window - phrase + 1
     while length < width:
         step = min(length, width - length)
@@ -96,6 +101,12 @@ def windows(words: Words, window: int, powers: Powers) -> tuple[np.ndarray, np.n
     return at, hashes, (best[at] & low).astype(np.int64)
 
 
+def anchors_at(words: Words, places: np.ndarray, window: int, powers: Powers) -> np.ndarray:
+    """What the phrases at ``places`` are counted by."""
+    found = mix(run_hashes(words.hash, places, places + min(ANCHOR_WORDS, window), powers))
+    return found & np.uint64(2**ANCHOR_BITS - 1)
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
@@ -107,9 +118,8 @@ def _repeated_anchors(docs: DataFrame, window: int, bits: int) -> np.ndarray:
         powers = Powers()
 
         def each(columns):
-            words = split_words(columns[0], powers)
-            places = np.unique(windows(words, window, powers)[2])
-            return [_signed(run_hashes(words.hash, places, places + min(ANCHOR_WORDS, window), powers))]
+            words = split_words(columns[0])
+            return [_signed(anchors_at(words, np.unique(windows(words, window, powers)[2]), window, powers))]
 
         return each
 
@@ -141,28 +151,29 @@ def remove_repeats(docs: DataFrame, window: int = 35, bitmap_bits: int = BITMAP_
     bitmap = spark.sparkContext.broadcast(_repeated_anchors(docs, window, bitmap_bits))
 
     def candidates():
-        powers, marks = Powers(), bitmap.value
+        powers, checks, marks = Powers(), Powers(_PRIME), bitmap.value
 
         def each(columns):
             ids, keys, texts = columns
-            words = split_words(texts, powers)
+            words = split_words(texts)
             at, hashes, anchor = windows(words, window, powers)
             places, back = np.unique(anchor, return_inverse=True)
-            slots = run_hashes(words.hash, places, places + min(ANCHOR_WORDS, window), powers) & np.uint64(bitmap_bits - 1)
+            slots = anchors_at(words, places, window, powers) & np.uint64(bitmap_bits - 1)
             seen = ((marks[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1)).astype(bool)[back]
             at, hashes = at[seen], hashes[seen]
+            check = run_hashes(words.check, at, at + window, checks)
             text = words.text[at]
             first = np.searchsorted(words.text, np.arange(len(texts)))
-            return [_signed(hashes), [ids[i] for i in text], np.array(keys, np.int32)[text], at - first[text]]
+            return [_signed(hashes), check.astype(np.int32), [ids[i] for i in text], np.array(keys, np.int32)[text], at - first[text]]
 
         return each
 
     # The key tells apart rows that repeat an id with another text.
     keyed = docs.select("doc_id", F.hash("text").alias("text_key"), "text")
-    found = map_columns(keyed, candidates, f"hash bigint, doc_id {id_type}, text_key int, start int")
-    repeated = found.groupBy("hash").count().where("count > 1").select("hash")
+    found = map_columns(keyed, candidates, f"hash bigint, check int, doc_id {id_type}, text_key int, start int")
+    repeated = found.groupBy("hash", "check").count().where("count > 1").drop("count")
     starts = (
-        found.join(repeated, "hash", "left_semi")
+        found.join(repeated, ["hash", "check"], "left_semi")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.collect_list("start").alias("starts"))
     )

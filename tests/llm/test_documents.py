@@ -128,6 +128,19 @@ def test_repeated_passages(docs, texts):
             assert (found[i]["n_words"], found[i]["n_removed"], found[i]["kept"]) == (len(w), len(gone), kept)
 
 
+def test_different_texts_with_patterns_of_two_words_stay(spark):
+    # These two sequences of letters have equal polynomial hashes modulo 2**64.
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = pattern.translate(str.maketrans("ab", "ba"))
+    shared = " ".join(f"w{i}" for i in range(34))
+    rows = [(1, f"{shared} {pattern}"), (2, f"{shared} {other}"), (3, " ".join(pattern)), (4, " ".join(other))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(repeats.remove_repeats(texts.where("doc_id < 3"), 35))
+    assert found[1]["n_removed"] == found[2]["n_removed"] == 0
+    found = by_id(repeats.remove_repeats(texts.where("doc_id > 2"), 1024))
+    assert found[3]["n_removed"] == found[4]["n_removed"] == 0
+
+
 def test_gear_hash_and_chunks():
     data = np.random.default_rng(0).integers(0, 256, 5000).astype(np.uint8)
     h, want = 0, []
