@@ -11,8 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from learnlog.llm import bpe, exact_dedup, language, mixing, repeats, simhash, toxicity, url_filter, urls
+from learnlog.llm import bpe, exact_dedup, language, mixing, repeats, simhash, token_files, toxicity, url_filter, urls
 from learnlog.llm.storage import table
+from learnlog.session import new_work_dir
 
 # Weights given to the sources in turn, in code point order.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -57,6 +58,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode_texts(table(spark, data_dir, "documents"), definition, outputs)
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's tokens, as read back from written token files.
+
+    Every document ends with id 0.  The tokenizer file lies in the folder
+    that TOKENIZER_DIR names.
+    """
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text(encoding="utf-8")
+    path = new_work_dir(spark, "token-files")
+    token_files.write_tokens(table(spark, data_dir, "documents"), definition, path, end_id=0)
+    return token_files.read_documents(spark, path, ("n_tokens", "ids_crc32"))
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere (35 words or more), and a digest of the rest."""
     cleaned = repeats.remove_repeats(table(spark, data_dir, "documents"), window=35)
