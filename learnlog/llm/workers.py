@@ -28,7 +28,7 @@ SLICE_BYTES = 4 * 2**20
 Columns = Sequence[Sequence]
 
 
-def slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, rows: int, size: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of at most ``rows`` rows and ``size`` bytes of text, or one longer row."""
     held = np.zeros(batch.num_rows + 1, np.int64)
     for column in batch.columns:
@@ -44,14 +44,18 @@ def slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS, size: int = SLICE_BYTE
 
 
 def map_columns(
-    df: DataFrame, make: Callable[[], Callable[[list[list]], Columns]], schema: str, rows: int = SLICE_ROWS
+    df: DataFrame,
+    make: Callable[[], Callable[[list[list]], Columns]],
+    schema: str,
+    rows: int = SLICE_ROWS,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply a function to slices of ``df`` and return what it makes of them.
 
     ``make`` is called once per task and returns the function, which gets the
     columns of a slice as lists and returns columns in the order of
     ``schema``, of any common length.  String columns arrive as UTF-8 bytes.
-    A slice has at most ``rows`` rows.
+    A slice has at most ``rows`` rows and ``size`` bytes of text, or one longer row.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -60,7 +64,7 @@ def map_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = make()
         for batch in batches:
-            for part in slices(batch, rows):
+            for part in slices(batch, rows, size):
                 made = each([c.to_pylist() for c in part.columns])
                 arrays = [pa.array(c, f.type) for c, f in zip(made, arrow_schema)]
                 if arrays and len(arrays[0]):
@@ -76,7 +80,11 @@ def map_columns(
 
 
 def map_rows(
-    df: DataFrame, make: Callable[[], Callable[[list[list]], Iterable[tuple]]], schema: str, rows: int = SLICE_ROWS
+    df: DataFrame,
+    make: Callable[[], Callable[[list[list]], Iterable[tuple]]],
+    schema: str,
+    rows: int = SLICE_ROWS,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Like ``map_columns`` for functions that yield rows."""
 
@@ -84,4 +92,4 @@ def map_rows(
         each = make()
         return lambda columns: list(zip(*each(columns)))
 
-    return map_columns(df, make_columns, schema, rows)
+    return map_columns(df, make_columns, schema, rows, size)
