@@ -93,3 +93,17 @@ def map_rows(
         return lambda columns: list(zip(*each(columns)))
 
     return map_columns(df, make_columns, schema, rows, size)
+
+
+def map_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], each: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``each`` to the rows of both tables that agree in ``keys``; it returns columns in the order of ``schema``."""
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(a: pa.Table, b: pa.Table) -> pa.Table:
+        made = [pa.array(c, f.type) for c, f in zip(each(a, b), arrow_schema)]
+        return pa.Table.from_arrays(made, schema=arrow_schema)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, spark_schema)
