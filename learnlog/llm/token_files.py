@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from learnlog.llm.bpe import Remembered, packed
 from learnlog.llm.workers import map_rows
 
-REMEMBERED_WORDS = 200_000
+# Pieces of words, and whole words, remembered by a task.
+REMEMBERED_PIECES = 400_000
+REMEMBERED_WORDS = 100_000
 
 # Documents of one segment; its text also has a bounded size.
 SEGMENT_ROWS = 4096
@@ -44,14 +46,37 @@ STRETCH_BITS = 20
 # piece in byte-level tokenizers, whatever stands before and after.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
+# The pieces that byte-level tokenizers of this family encode one by one, for
+# texts of Latin characters: ending after an apostrophe, letters, numbers,
+# other signs, and white space.
+_LETTERS, _NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾"
+_PIECES = re.compile(
+    rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^\s{_LETTERS}{_NUMBERS}]+|\s+(?!\S)|\s+"
+)
+_LATIN = re.compile(r"[\t-\r -~\u00a1-\u024f]*")
+
 OUTPUTS = {"token_ids": "array<bigint>", "n_tokens": "bigint", "ids_crc32": "bigint"}
 
 
+class ByteLevelCharacters(dict):
+    """What a byte-level tokenizer writes for a character, by its code point; asked once for each."""
+
+    def __init__(self, split):
+        super().__init__()
+        self.split = split
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(piece for piece, _ in self.split(chr(code)))
+        return self[code]
+
+
 class TextEncoder:
-    """Encodes whole texts with a byte-level tokenizer file, word by word.
+    """Encodes whole texts with a byte-level tokenizer file.
 
     Truncation and padding settings of the file are left out, and no special
-    tokens are added.
+    tokens are added.  Texts in Latin letters are split into pieces here, and
+    the pieces' tokens are remembered; other texts go through the whole
+    tokenizer word by word.
     """
 
     def __init__(self, definition: str):
@@ -60,16 +85,28 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenize = tokenizer.model.tokenize
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        characters = ByteLevelCharacters(tokenizer.pre_tokenizer.pre_tokenize_str)
+        space = characters[ord(" ")]
 
-        def encoded(text: str) -> bytes:
-            return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        def encoded_piece(piece: str) -> bytes:
+            plain = piece.isascii() and piece.isprintable()
+            return packed([t.id for t in tokenize(piece.replace(" ", space) if plain else piece.translate(characters))])
 
-        self.first = Remembered(encoded, REMEMBERED_WORDS)
-        self.spaced = Remembered(lambda word: encoded(" " + word), REMEMBERED_WORDS)
+        def encoded_word(word: str) -> bytes:
+            return packed(tokenizer.encode(word, add_special_tokens=False).ids)
+
+        self.pieces = Remembered(encoded_piece, REMEMBERED_PIECES)
+        self.words = Remembered(encoded_word, REMEMBERED_WORDS)
 
     def encode(self, text: str) -> np.ndarray:
-        first, *rest = _CUT.split(text)
-        return np.frombuffer(b"".join([self.first[first], *map(self.spaced.__getitem__, rest)]), np.uint32)
+        if _LATIN.fullmatch(text) and not any(token in text for token in self.special):
+            parts = map(self.pieces.__getitem__, _PIECES.findall(text))
+        else:
+            first, *rest = _CUT.split(text)
+            parts = [self.words[first], *(self.words[" " + word] for word in rest)]
+        return np.frombuffer(b"".join(parts), np.uint32)
 
 
 def write_code(ids: np.ndarray) -> list[tuple[bytes, bytes, bytes]]:
@@ -107,6 +144,16 @@ def read_code(levels: Iterable[Sequence[bytes]], places: np.ndarray) -> np.ndarr
     return ids
 
 
+def read_whole_code(levels: Sequence[Sequence[bytes]]) -> np.ndarray:
+    """All ids in order."""
+    ids = np.zeros(0, np.uint32)
+    for chunks, bitmap, _ in reversed(levels):
+        more = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(chunks), bitorder="little").astype(bool)
+        rest, ids = ids, np.frombuffer(chunks, np.uint8).astype(np.uint32)
+        ids[more] |= rest << np.uint32(CHUNK_BITS)
+    return ids
+
+
 def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int | None = None) -> None:
     """Encode the ``text`` of every row and write the ids to ``path``, ordered by ``doc_id``.
 
@@ -170,7 +217,7 @@ def read_documents(spark: SparkSession, path: str, outputs: tuple[str, ...] = ("
 
         def each(columns):
             for start, doc_ids, sizes, levels in zip(*columns):
-                ids, at = read_code([level.values() for level in levels], np.arange(sum(sizes))), 0
+                ids, at = read_whole_code([list(level.values()) for level in levels]), 0
                 for doc_id, size in zip(doc_ids, sizes):
                     yield doc_id, start + at, *(written(name, ids[at : at + size]) for name in outputs)
                     at += size

@@ -26,7 +26,7 @@ def test_every_id_can_be_read_alone(top):
     assert len(levels) == max(1, -(-int(ids.max()).bit_length() // 8))
     places = np.random.default_rng(1).integers(0, len(ids), 500)
     assert token_files.read_code(levels, places).tolist() == ids[places].tolist()
-    assert token_files.read_code(levels, np.arange(len(ids))).tolist() == ids.tolist()
+    assert token_files.read_whole_code(levels).tolist() == ids.tolist()
     assert token_files.write_code(ids[:0]) == []
 
 
