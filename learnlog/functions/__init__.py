@@ -5,10 +5,8 @@ from learnlog.functions.columns import (
     calendar_parts,
     clean_item_id,
     correct,
-    epoch_seconds,
     item_id_parts,
     label,
-    parse_timestamp,
     safe_ratio,
     seconds_between,
 )
@@ -18,10 +16,8 @@ __all__ = [
     "calendar_parts",
     "clean_item_id",
     "correct",
-    "epoch_seconds",
     "item_id_parts",
     "label",
-    "parse_timestamp",
     "safe_ratio",
     "seconds_between",
 ]

@@ -48,16 +48,6 @@ def safe_ratio(numerator: Column, denominator: Column, empty: float | None = 0.0
     return ratio if empty is None else F.coalesce(ratio, F.lit(empty))
 
 
-def parse_timestamp(df: DataFrame, col: str = TS) -> DataFrame:
-    """Replace a text column by a zone-less timestamp parsed from it."""
-    return df.withColumn(col, F.to_timestamp_ntz(F.col(col)))
-
-
-def epoch_seconds(col: str = TS) -> Column:
-    """Whole seconds since 1970-01-01 of a zone-less timestamp."""
-    return F.unix_timestamp(F.col(col))
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end`` as a double, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1e6)

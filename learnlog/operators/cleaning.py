@@ -180,11 +180,6 @@ def unlabelled(clean: DataFrame) -> DataFrame:
     return clean.where(F.col(ANSWER) == -1)
 
 
-def content_key() -> list[str]:
-    """Columns that identify a resubmitted answer: everything but the delivery id."""
-    return [IS_TEST, *CONTENT_COLS]
-
-
 def rows_with_answer(clean: DataFrame, code: int) -> DataFrame:
     """Rows with one answer code: -1 for rows to predict, 0 or 1 for one class."""
     return clean.where(F.col(ANSWER) == F.lit(code))

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlog.operators import cleaning
+from learnlog.operators.ranks import global_positions
 from learnlog.plans.common import load_clean_log, raw_logs
 from learnlog.session import new_work_dir
-from learnlog.sources.tables import write_table
+from learnlog.schema import ANSWER_LOG, ROW_ID
+from learnlog.sources.tables import LOG_FILES, read_interactions_csv, write_table
 
 # The clean log as common table expressions over the raw tables; the last
 # one, ``clean``, holds its rows.
@@ -156,6 +158,29 @@ def ingest_answer_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def ingest_csv_logs(spark: SparkSession, train_path: str, test_path: str, out_dir: str | None = None) -> DataFrame:
+    """Read two headered CSV logs, number their rows, and clean them like ``ingest_answer_logs``.
+
+    ``row_id`` is a row's number over both logs from 0, the training log
+    first, files of a folder in order of their names, and every row counted.
+    Writes ``unreadable`` (rows with cells that aren't of their column's type,
+    with the text of all cells), ``quarantine`` and ``clean_log`` under
+    ``out_dir``, and returns the clean log.
+    """
+    out_dir = out_dir or new_work_dir(spark, "ingest-csv")
+    files = [read_interactions_csv(spark, path).withColumn("file", F.lit(name)) for name, path in zip(LOG_FILES, (train_path, test_path))]
+    rows = files[0].unionByName(files[1])
+    # Places within a file hold for one reading only, so the rows are written before they are sorted.
+    rows = spark.read.parquet(write_table(rows, f"{out_dir}/delivered"))
+    order = [F.col("file") == "test_log", "file_name", "file_place"]
+    numbered = global_positions(rows, order, ROW_ID)
+    readable = F.size("unreadable") == 0
+    write_table(numbered.where(~readable).select("file", ROW_ID, "unreadable", "cells"), f"{out_dir}/unreadable")
+    raw = numbered.where(readable).select(*ANSWER_LOG.fieldNames(), "file")
+    write_table(cleaning.rejected_rows(raw), f"{out_dir}/quarantine")
+    return spark.read.parquet(write_table(cleaning.clean_log(raw), f"{out_dir}/clean_log"))
+
+
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (file, problem) for every defect kind of the raw logs."""
     return cleaning.quality_report(raw_logs(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from learnlog.schema import ANSWER_LOG, SUBMISSION, TABLE_SCHEMAS
+from learnlog.schema import ANSWER_LOG, ROW_ID, SUBMISSION, TABLE_SCHEMAS
 
 LOG_FILES = ("train_log", "test_log")
 
@@ -40,24 +40,35 @@ def read_answer_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_interactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV answer log, bound to the log schema by header name.
-
-    The columns may come in any order; a missing ``row_id`` column is left
-    NULL so that the caller can number rows.
+    """A headered CSV answer log: a file, or a folder of files with one header line each.
+
+    Columns are matched by header name and read as the log's types, without
+    ``row_id``.  Text keeps its commas, quotes, line breaks and outer white
+    space; an empty cell is NULL.  A cell that can't be read becomes NULL too,
+    and its column is named in ``unreadable``; ``cells`` keeps the text of all
+    columns.  A row with too many or too few cells, or a missing column, has
+    "cells" among its names.  ``file_name`` and ``file_place`` give the order of
+    the rows.
+
+    Quoted text may hold line breaks, so a file is read by one task: deliver
+    large logs in many files.
     """
-    raw = spark.read.option("header", True).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for f in ANSWER_LOG.fields:
-        if f.name in present:
-            src = F.col(f.name)
-            if isinstance(f.dataType, T.TimestampNTZType):
-                cols.append(F.to_timestamp_ntz(src).alias(f.name))
-            else:
-                cols.append(src.cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(cols)
+    options = {"header": True, "multiLine": True, "escape": '"', "emptyValue": "", "enforceSchema": False}
+    names = spark.read.options(**options).csv(path).columns
+    schema = ", ".join(f"`{name}` STRING" for name in [*names, "_broken"])
+    raw = spark.read.options(**options, columnNameOfCorruptRecord="_broken").schema(schema).csv(path)
+    fields = [f for f in ANSWER_LOG.fields if f.name != ROW_ID]
+    cells = {f.name: F.nullif(F.col(f.name), F.lit("")) if f.name in names else F.lit(None).cast("string") for f in fields}
+    parsed = {f.name: cells[f.name].try_cast(f.dataType) for f in fields}
+    missing = F.lit(any(f.name not in names for f in fields))
+    faults = [F.when(cells[n].isNotNull() & parsed[n].isNull(), F.lit(n)) for n in cells]
+    return raw.select(
+        *[column.alias(name) for name, column in parsed.items()],
+        F.array_compact(F.array(*faults, F.when(F.col("_broken").isNotNull() | missing, F.lit("cells")))).alias("unreadable"),
+        F.struct(*[column.alias(name) for name, column in cells.items()]).alias("cells"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("file_place"),
+    )
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:

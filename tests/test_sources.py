@@ -5,30 +5,45 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+from learnlog.plans import logs
 from learnlog.sources.tables import (
-    read_interactions_csv,
     read_predictions_csv,
     submission_name,
     write_submission_csv,
 )
 
-CSV = """userID,assessmentItemID,testId,answerCode,Timestamp,KnowledgeTag
-1,A010001001,A010000001,1,2020-03-02 09:00:00,100
-1,A010001002,A010000001,0,2020-03-02 09:00:10,
+# Made-up rows: columns in another order, text with commas, quotes and line breaks, and cells of the wrong type.
+TRAIN = """KnowledgeTag,userID,assessmentItemID,testId,answerCode,Timestamp
+100,1,A010001001,A010000001,1,2020-03-02 09:00:00
+,1," a010001002 ",A010000001,0,2020-03-02 09:00:10
+7,1,"A, ""quoted""
+line",A010000001,0,2020-03-02 09:00:20
+7,one,A010001001,A010000001,1.5,someday
+7,1,A010001001,A010000001
+100,1,A010001001,A010000001,1,2020-03-02 09:00:00
+"""
+TEST = """userID,assessmentItemID,testId,answerCode,Timestamp,KnowledgeTag
 2,A030003001,A030000003,-1,2020-12-31 09:00:00,7
 """
 
 
-def test_interactions_csv_binds_columns_by_name(spark, tmp_path):
-    path = tmp_path / "log.csv"
-    path.write_text(CSV)
-    df = read_interactions_csv(spark, str(path))
-    assert df.columns == ["row_id", "userID", "assessmentItemID", "testId", "answerCode", "Timestamp", "KnowledgeTag"]
-    rows = sorted(df.collect(), key=lambda r: (r["userID"], r["Timestamp"]))
-    assert rows[0]["Timestamp"] == dt.datetime(2020, 3, 2, 9, 0, 0)
-    assert rows[1]["KnowledgeTag"] is None and rows[2]["answerCode"] == -1
-    assert all(r["row_id"] is None for r in rows)
-    assert dict(df.dtypes)["Timestamp"] == "timestamp_ntz"
+def test_csv_logs_are_numbered_and_cleaned(spark, tmp_path):
+    (tmp_path / "train.csv").write_text(TRAIN)
+    (tmp_path / "test.csv").write_text(TEST)
+    out = f"{tmp_path}/out"
+    clean = logs.ingest_csv_logs(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv", out)
+    day = dt.datetime(2020, 3, 2, 9)
+    assert [tuple(r) for r in clean.orderBy("row_id").collect()] == [
+        (0, 1, "A010001001", "A010000001", 1, day, 100, False),
+        (1, 1, "A010001002", "A010000001", 0, day + dt.timedelta(seconds=10), None, False),
+        (6, 2, "A030003001", "A030000003", -1, dt.datetime(2020, 12, 31, 9), 7, True),
+    ]
+    rejected = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r["row_id"], r["assessmentItemID"], r["reasons"]) for r in rejected] == [(2, 'A, "quoted"\nline', ["bad_item"])]
+    unreadable = {r["row_id"]: r for r in spark.read.parquet(f"{out}/unreadable").collect()}
+    assert unreadable.keys() == {3, 4} and unreadable[4]["unreadable"] == ["cells"]
+    assert sorted(unreadable[3]["unreadable"]) == ["Timestamp", "answerCode", "userID"]
+    assert (unreadable[3]["cells"]["userID"], unreadable[3]["cells"]["Timestamp"]) == ("one", "someday")
 
 
 def test_submission_round_trip(spark, tmp_path):
