@@ -61,8 +61,10 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     keyed = with_row_key(docs)
     sizes = keyed.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), "_row")
     mix = mixing.mix_sources(sizes, queries.source_weights(docs), share=1.5, max_repeats=2, carried=["_row"])
-    copies = mix.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return keyed.join(copies, "_row").select(docs.columns)
+    # Written first, like the dropped keys above, and repeated only once the texts are there.
+    copies = stored(mix.where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies")), "copies")
+    taken = keyed.select(F.struct(*docs.columns).alias("_doc"), "_row").join(copies, "_row")
+    return taken.select("_doc", F.explode(F.sequence(F.lit(1), "_copies"))).select("_doc.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
