@@ -79,6 +79,7 @@ def mix_sources(
     max_repeats: int = 2,
     seed: int = 0,
     carried: Sequence[str] = (),
+    shuffled_by: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """How often the mix takes each document.
 
@@ -87,6 +88,8 @@ def mix_sources(
     ``doc_id, source, size, source_size, target, copies, taken``, one row per
     row of ``sizes``; ``taken`` is ``copies * size``.  The columns in
     ``carried`` come along, such as a key that tells rows with equal ids apart.
+    Sources are shuffled by a hash of the columns ``shuffled_by``; where ids
+    may be missing or repeated, name a carried hash of the text too.
 
     Documents are taken whole, up to ``max_repeats`` times.  Documents
     without tokens are taken never.  Rows repeating an id are separate
@@ -109,14 +112,14 @@ def mix_sources(
         "mix-targets",
     )
 
-    # A uniform hash of the id shuffles each source; its ranges hold equal shares.
-    unit = F.xxhash64(F.col("doc_id"), F.lit(seed)) / F.lit(2.0**64) + 0.5
+    # A uniform hash shuffles each source; its ranges hold equal shares.
+    unit = F.xxhash64(*shuffled_by, F.lit(seed)) / F.lit(2.0**64) + 0.5
     queued = (
         sizes.join(targets, "_key")
         .withColumn("_at", unit)
         .withColumn("_range", F.floor(F.col("_at") * F.col("_ranges")))
     )
-    queued = stored(_running_total(queued, ["_key"], "_range", ["_at", "doc_id", "size", *carried], "size", "_sent"), "mix-queues")
+    queued = stored(_running_total(queued, ["_key"], "_range", ["_at", "doc_id", *carried, "size"], "size", "_sent"), "mix-queues")
 
     cut = _cut(queued, max_repeats)
     copies = sum((_finish(i) <= F.lit(cut)).cast("long") for i in range(max_repeats))

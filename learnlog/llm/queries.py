@@ -33,8 +33,10 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     more than twice.
     """
     docs = table(spark, data_dir, "documents")
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mix = mixing.mix_sources(sizes, source_weights(docs), share=1.5, max_repeats=2)
+    size = mixing.word_count(F.col("text")).alias("size")
+    sizes = docs.select("doc_id", "source", size, F.xxhash64("text").alias("_text"))
+    by = ["doc_id", "_text"]
+    mix = mixing.mix_sources(sizes, source_weights(docs), share=1.5, max_repeats=2, carried=["_text"], shuffled_by=by)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -199,6 +199,15 @@ def test_mix_meets_its_targets(spark):
     assert sorted(mix, key=lambda r: r["doc_id"]) == sorted(again, key=lambda r: r["doc_id"])
 
 
+def test_mix_takes_texts_of_all_lengths_without_ids(spark):
+    rows = [(None, "a", i % 100 + 1, i) for i in range(2000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long, key long")
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    mix = mixing.mix_sources(sizes, weights, 0.5, 1, carried=["key"], shuffled_by=["doc_id", "key"]).collect()
+    taken = Counter(r["size"] > 50 for r in mix if r["taken"])
+    assert len(mix) == 2000 and all(400 < n < 600 for n in (taken[True], taken[False]))
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     random = Random(4)
     rows = []
@@ -247,6 +256,7 @@ def test_empty_tables(docs, spark):
         repeats.remove_repeats(none),
         fingerprints.fingerprint_texts(none),
         toxicity.score_toxicity(none, toxicity.fit_toxicity(none, none.withColumn("toxic", F.lit(1)))),
+        bpe.encode_texts(none, (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text(encoding="utf-8")),
         mixing.mix_sources(
             none.withColumn("source", F.lit("a")), spark.createDataFrame([("a", 1.0)], "source string, weight double")
         ),
