@@ -59,8 +59,11 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mix the sources; a document that the mix takes twice comes twice."""
     keyed = with_row_key(docs)
-    sizes = keyed.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), "_row")
-    mix = mixing.mix_sources(sizes, queries.source_weights(docs), share=1.5, max_repeats=2, carried=["_row"])
+    size = mixing.word_count(F.col("text")).alias("size")
+    sizes = keyed.select("doc_id", "source", size, F.xxhash64("text").alias("_text"), "_row")
+    # The key of a row differs between runs, so it only tells equal rows apart.
+    keys = {"carried": ["_text", "_row"], "shuffled_by": ["doc_id", "_text"]}
+    mix = mixing.mix_sources(sizes, queries.source_weights(docs), share=1.5, max_repeats=2, **keys)
     # Written first, like the dropped keys above, and repeated only once the texts are there.
     copies = stored(mix.where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies")), "copies")
     taken = keyed.select(F.struct(*docs.columns).alias("_doc"), "_row").join(copies, "_row")
