@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlog.llm.chunking import mix
@@ -85,7 +85,7 @@ def windows(words: Words, window: int, powers: Powers) -> tuple[np.ndarray, np.n
     """First word, hash and anchor position of every window that lies within one text."""
     n = len(words.hash) - window + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 3
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     at = np.flatnonzero(words.text[:n] == words.text[window - 1 :])
     hashes = mix(run_hashes(words.hash, at, at + window, powers))
     phrase = min(ANCHOR_WORDS, window)
@@ -164,16 +164,21 @@ def remove_repeats(docs: DataFrame, window: int = 35, bitmap_bits: int = BITMAP_
             check = run_hashes(words.check, at, at + window, checks)
             text = words.text[at]
             first = np.searchsorted(words.text, np.arange(len(texts)))
-            return [_signed(hashes), check.astype(np.int32), [ids[i] for i in text], np.array(keys, np.int32)[text], at - first[text]]
+            # Runs meet by 48 bits, which is all that has to be counted, and are told apart by the others.
+            rest = (hashes >> np.uint64(48) << np.uint64(31)) | check
+            return [_signed(hashes & np.uint64(2**48 - 1)), _signed(rest), [ids[i] for i in text], np.array(keys, np.int32)[text], at - first[text]]
 
         return each
 
     # The key tells apart rows that repeat an id with another text.
     keyed = docs.select("doc_id", F.hash("text").alias("text_key"), "text")
-    found = map_columns(keyed, candidates, f"hash bigint, check int, doc_id {id_type}, text_key int, start int")
-    repeated = found.groupBy("hash", "check").count().where("count > 1").drop("count")
+    found = map_columns(keyed, candidates, f"hash bigint, check bigint, doc_id {id_type}, text_key int, start int")
+    repeated = found.groupBy("hash").count().where("count > 1").select("hash")
+    equal = F.count("*").over(Window.partitionBy("hash", "check"))
     starts = (
-        found.join(repeated, ["hash", "check"], "left_semi")
+        found.join(repeated, "hash", "left_semi")
+        .withColumn("equal", equal)
+        .where("equal > 1")
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
         .agg(F.collect_list("start").alias("starts"))
     )
