@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlog.operators import sequence
-from learnlog.operators.joins import materialize
+from learnlog.operators import encoding, sequence
+from learnlog.operators.joins import join_small, materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK, prefix_aggregates, time_chunks
 from learnlog.operators.cleaning import clean_log
 from learnlog.plans.common import load_clean_log, raw_logs
 from learnlog.plans.logs import CLEAN_LOG_SQL
+from learnlog.schema import ANSWER, ITEM, ROW_ID, TAG, USER
 
 # Every sequence feature with plain windows over the whole learner; the last
 # common table expression, ``seq``, holds one row per clean-log row.
@@ -157,6 +158,26 @@ SELECT userID, testId, CAST(sitting AS INTEGER) AS sitting, arg_min(row_id, (Tim
 FROM f GROUP BY userID, testId, sitting"""
 
 
+# Rows of one input sequence of a sequence model.
+RUN_LENGTH = 100
+
+LEARNER_SEQUENCES_SQL = SEQUENCE_SQL + """
+, item_codes AS (
+  SELECT assessmentItemID, CAST(row_number() OVER (ORDER BY assessmentItemID COLLATE "binary") - 1 AS INTEGER) AS item
+  FROM (SELECT DISTINCT assessmentItemID FROM clean)
+), tag_codes AS (
+  SELECT KnowledgeTag, CAST(row_number() OVER (ORDER BY KnowledgeTag) - 1 AS INTEGER) AS tag
+  FROM (SELECT DISTINCT KnowledgeTag FROM clean WHERE KnowledgeTag IS NOT NULL)
+), placed AS (
+  SELECT *, (row_number() OVER (PARTITION BY userID ORDER BY Timestamp DESC, row_id DESC) - 1) // 100 AS run
+  FROM seq JOIN item_codes USING (assessmentItemID) LEFT JOIN tag_codes USING (KnowledgeTag)
+)
+SELECT userID, CAST(run AS INTEGER) AS seq, list(row_id ORDER BY Timestamp, row_id) AS row_ids,
+       list(item ORDER BY Timestamp, row_id) AS items, list(tag ORDER BY Timestamp, row_id) AS tags,
+       list(answerCode ORDER BY Timestamp, row_id) AS answers, list(gap ORDER BY Timestamp, row_id) AS gaps
+FROM placed GROUP BY userID, run"""
+
+
 def _features(spark, data_dir, rows_per_chunk, keys=(), elapsed=False) -> DataFrame:
     raw = raw_logs(spark, data_dir)
     return sequence.user_sequence_features(
@@ -306,3 +327,23 @@ def test_sittings(
 def test_edge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last row of each learner's work on each test paper."""
     return sequence.test_edge_rows(load_clean_log(spark, data_dir))
+
+
+def learner_sequences(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Each learner's answers cut into runs of 100 rows, counted back from the latest, as input of sequence models.
+
+    Questions and tags come as their dictionary codes.  A row's run follows
+    from its place and the learner's number of rows, so no task ever holds
+    more of a learner than a run.
+    """
+    clean = load_clean_log(spark, data_dir, reuse=True)
+    placed = sequence.user_sequence_features(clean, rows_per_chunk, keys=(), elapsed=False)
+    coded = encoding.encode_columns(placed, encoding.label_dictionaries(clean, [ITEM, TAG]), [ITEM, TAG])
+    coded = join_small(coded, clean.groupBy(USER).agg(F.count(F.lit(1)).alias("_rows")), [USER])
+    from_end = F.col("_rows") - 1 - F.col("user_beforecount")
+    row = F.struct("user_beforecount", ROW_ID, ITEM, TAG, ANSWER, "gap")
+    runs = coded.groupBy(USER, F.floor(from_end / RUN_LENGTH).cast("int").alias("seq")).agg(
+        F.sort_array(F.collect_list(row)).alias("_run")
+    )
+    names = {ROW_ID: "row_ids", ITEM: "items", TAG: "tags", ANSWER: "answers", "gap": "gaps"}
+    return runs.select(USER, "seq", *[F.col("_run")[field].alias(name) for field, name in names.items()])

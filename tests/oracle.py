@@ -27,7 +27,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT or v is np.ma.masked:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)

@@ -191,3 +191,10 @@ def test_group_edge_rows_match_edge_job(spark, odd):
     }
     two = group_edge_rows(clean, ["userID", "testId"], n=2)
     assert two.groupBy("userID", "testId").count().where("count > 2").count() == 0
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_runs_for_sequence_models(spark, request, data):
+    d = request.getfixturevalue(data)
+    runs = sequences.learner_sequences(spark, d, rows_per_chunk=300)
+    assert assert_same(runs, d, sequences.LEARNER_SEQUENCES_SQL) > 0
