@@ -26,8 +26,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """``df`` with ``_row``, a key that no two rows share and every reading finds again.
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name; case doesn't count."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(df: DataFrame, name: str = "_row") -> DataFrame:
+    """``df`` with the column ``name``, a key that no two rows share and every reading finds again.
 
     A row is known by its place in its Parquet file.  What is not simply a
     table of such files is written first.
@@ -36,10 +44,10 @@ def with_row_key(df: DataFrame) -> DataFrame:
     # Above a join or a sample, rows of a file can come more than once.
     if df._jdf.queryExecution().analyzed().children().isEmpty():
         try:
-            return df.withColumn("_row", place)
+            return df.withColumn(name, place)
         except AnalysisException:  # Only Parquet files number their rows.
             pass
-    return stored(df, "keyed-rows").withColumn("_row", place)
+    return stored(df, "keyed-rows").withColumn(name, place)
 
 
 def labelled_sample(labels: DataFrame, limit: int) -> DataFrame:

@@ -59,3 +59,18 @@ def test_one_row_of_each_group_stays(spark, stage):
 def test_the_smallest_id_stays(spark, stage):
     rows = [(None, "a b c", "en", "a"), (9, "a b c", "en", "a"), (4, "a b c", "en", "a"), (6, "a b c", "en", "a")]
     assert [r["doc_id"] for r in stage(spark, spark.createDataFrame(rows, SCHEMA), "").collect()] == [4]
+
+
+OWN = {"_row": "int", "_copies": "string", "_doc": "int", "_text": "string", "Size": "int", "id": "string"}
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:4]])
+def test_own_columns_and_empty_tables(spark, stage):
+    schema = ", ".join([SCHEMA, *(f"{name} {kind}" for name, kind in OWN.items())])
+    rows = [(i, f"the cat and the hat number {i} of {i * i}", "en", "a", i, f"c{i}", i + 1, f"t{i}", i + 2, f"i{i}") for i in range(6)]
+    docs = stored(spark.createDataFrame(rows, schema), "documents")
+    found = stage(spark, docs, "")
+    assert found.columns == docs.columns
+    found = {tuple(r) for r in found.collect()}
+    assert found and found <= set(rows)
+    assert stage(spark, stored(docs.limit(0), "documents"), "").count() == 0
