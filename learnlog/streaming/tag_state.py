@@ -106,7 +106,7 @@ def versioned_tag_state(
 ) -> DataFrame:
     """Store the knowledge state after each delivery of the logs and list what each one changed.
 
-    A rerun with the same ``work_dir`` goes on after the last finished delivery.
+    A rerun over the same logs with the same ``work_dir`` goes on after the last finished delivery.
     """
     log = BatchLog(spark, work_dir or new_work_dir(spark, "versioned_tag_state"))
     raw = read_answer_logs(spark, data_dir)
