@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.columns import calendar_parts, item_id_parts
 from learnlog.operators import aggregates
-from learnlog.operators.cleaning import clean_log, labelled
+from learnlog.operators.cleaning import clean_log_by_learner, labelled
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.operators.sequence import user_sequence_features
 from learnlog.plans.common import load_clean_log, raw_logs
@@ -320,10 +320,8 @@ def tag_mastery_curve(spark: SparkSession, data_dir: str, rows_per_chunk: int =
     The attempt number counts all of the learner's earlier rows with the tag
     (a chunked per-learner scan); only labelled attempts enter the rate.
     """
-    raw = raw_logs(spark, data_dir)
-    feats = user_sequence_features(
-        clean_log(raw), rows_per_chunk=rows_per_chunk, keys=(TAG,), elapsed=False, chunk_stats=raw
-    )
+    clean = clean_log_by_learner(raw_logs(spark, data_dir), rows_per_chunk)
+    feats = user_sequence_features(clean, keys=(TAG,), elapsed=False)
     rows = feats.where(F.col(TAG).isNotNull() & F.col(ANSWER).isin(0, 1)).withColumn(
         "attempt", (F.col("user_KnowledgeTag_beforecount") + 1).cast("int")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from learnlog.operators import encoding, sequence
 from learnlog.operators.joins import join_small, materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK, prefix_aggregates, time_chunks
-from learnlog.operators.cleaning import clean_log
+from learnlog.operators.cleaning import clean_log_by_learner
 from learnlog.plans.common import load_clean_log, raw_logs
 from learnlog.plans.logs import CLEAN_LOG_SQL
 from learnlog.schema import ANSWER, ITEM, ROW_ID, TAG, USER
@@ -179,10 +179,8 @@ FROM placed GROUP BY userID, run"""
 
 
 def _features(spark, data_dir, rows_per_chunk, keys=(), elapsed=False) -> DataFrame:
-    raw = raw_logs(spark, data_dir)
-    return sequence.user_sequence_features(
-        clean_log(raw), rows_per_chunk=rows_per_chunk, keys=keys, elapsed=elapsed, chunk_stats=raw
-    )
+    clean = clean_log_by_learner(raw_logs(spark, data_dir), rows_per_chunk)
+    return sequence.user_sequence_features(clean, keys=keys, elapsed=elapsed)
 
 
 def gap_since_previous(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:

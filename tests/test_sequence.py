@@ -37,6 +37,14 @@ def test_chunked_matches_plain_windows(spark, sf001, name):
     assert assert_same(job(spark, sf001, rows_per_chunk=300), sf001, sql) > 0
 
 
+@pytest.mark.parametrize("name", ["gap_since_previous", "rolling_elapsed", "user_tag_prior_stats", "test_mean_solving_time"])
+def test_split_learners_take_one_pass_over_the_log(spark, tiny, name):
+    """Each of the two files is read once; summaries of split learners come from their own rows."""
+    plan = getattr(sequences, name)(spark, tiny, rows_per_chunk=50)._jdf.queryExecution().optimizedPlan().toString()
+    whole = [line for line in plan.splitlines() if "Relation [" in line and "assessmentItemID#" in line]
+    assert len(whole) == 2
+
+
 @pytest.mark.parametrize("name", ["user_prior_stats", "rolling_elapsed", "user_tag_prior_stats", "elapsed_time"])
 def test_odd_rows(spark, odd, name):
     job = getattr(sequences, name)
