@@ -37,6 +37,8 @@ from learnlog.sources.tables import LOG_FILES, read_answer_logs
 DEFAULT_BATCHES = 4
 # Learner hash buckets of the stored clean rows.
 BUCKETS = 64
+# Files that a batch may write for one bucket, so that a learner with very many rows is written by several tasks.
+FILES_PER_BUCKET = 8
 _CONTENT = (IS_TEST, USER, ITEM, TEST, ANSWER, TS, TAG)
 
 # What the stored tables equal after the last batch, over the clean log.
@@ -146,9 +148,8 @@ class BatchLog:
         """Store and return batch's clean rows that repeat nothing stored earlier."""
         return self.store_new(raw.where(batch.condition()), batch.index)
 
-    def store_new(self, arrived: DataFrame, index: int) -> DataFrame:
-        """Store the clean rows among ``arrived`` raw rows that repeat nothing of earlier batches."""
-        arrived = materialize(clean_log(arrived).withColumn("bucket", learner_bucket()))
+    def _not_stored(self, arrived: DataFrame, index: int) -> DataFrame:
+        """Rows of ``arrived`` that repeat nothing stored by batches before ``index``."""
         # At most BUCKETS numbers come back to the Spark driver.
         buckets = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         seen = self.stored_clean(index, buckets).withColumn("bucket", learner_bucket()).select(
@@ -157,9 +158,17 @@ class BatchLog:
         cond = arrived["bucket"] == seen["bucket"]
         for c in _CONTENT:
             cond = cond & arrived[c].eqNullSafe(seen[c])
-        new = arrived.join(seen, cond, "left_anti")
+        return arrived.join(seen, cond, "left_anti")
+
+    def store_new(self, arrived: DataFrame, index: int) -> DataFrame:
+        """Store the clean rows among ``arrived`` raw rows that repeat nothing of earlier batches."""
+        new = clean_log(arrived).withColumn("bucket", learner_bucket())
+        if index:
+            new = self._not_stored(materialize(new), index)
         path = f"{self.work_dir}/clean/batch={index}"
-        new.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        # A bucket's rows come together first: otherwise every task would write a file for each bucket.
+        part = F.pmod(F.col(ROW_ID), F.lit(FILES_PER_BUCKET))
+        new.repartition("bucket", part).write.mode("overwrite").partitionBy("bucket").parquet(path)
         return self.spark.read.schema(CLEAN_LOG).parquet(path)
 
 

@@ -23,20 +23,23 @@ from learnlog.sources.tables import LOG_FILES
 EVENT_TIME = "event_time"
 # Rows may arrive up to 15 days after later-timed rows; state is kept a day longer.
 LATENESS = "16 days"
+# Bytes of the files of one log kind that a micro-batch takes; a larger file is taken alone.
+BATCH_BYTES = 1 << 30
 
 
-def log_streams(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> list[DataFrame]:
+def log_streams(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> list[DataFrame]:
     """One stream of raw rows with a ``file`` column per log kind.
 
     ``data_dir`` is watched for files named like the log kind
     (``train_log*.parquet``, ``test_log*.parquet``), and for part files in
-    folders of such names.
+    folders of such names.  Micro-batches are cut by size, so that a log in
+    many small files takes no more of them than one in few.
     """
     parts = []
     for name in LOG_FILES:
         stream = (
             spark.readStream.schema(ANSWER_LOG)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(f"{data_dir}/{name}*.parquet")
             .withColumn("file", F.lit(name))
         )
@@ -44,9 +47,9 @@ def log_streams(spark: SparkSession, data_dir: str, files_per_trigger: int = 1)
     return parts
 
 
-def read_log_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Both log kinds as one stream of raw rows."""
-    train, test = log_streams(spark, data_dir, files_per_trigger)
+    train, test = log_streams(spark, data_dir, batch_bytes)
     return train.unionByName(test)
 
 

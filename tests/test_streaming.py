@@ -131,6 +131,17 @@ def test_a_log_of_few_files_makes_no_rows_of_the_other_late(spark, tmp_path):
     assert len(hours) == 13 and all(r["answers"] == 1 for r in hours)
 
 
+@pytest.mark.parametrize("job", [progress.stream_tag_rates, progress.stream_user_progress, progress.stream_hourly_activity])
+def test_many_small_files_share_a_micro_batch(spark, tmp_path, job):
+    day = dt.datetime(2020, 6, 20, 10)
+    write_parts(spark, tmp_path, "train_log", *[[answer(k, k, day)] for k in range(6)])
+    write_parts(spark, tmp_path, "test_log", [answer(1, 9, day)])
+    work = tmp_path / "work"
+    assert job(spark, str(tmp_path / "in"), str(work)).count() > 0
+    with_rows = [p for p in (work / "table").glob("_batch=*") if spark.read.parquet(str(p)).count()]
+    assert len(with_rows) == 1
+
+
 def test_newly_arrived_rows_are_merged(spark, tmp_path):
     day = dt.datetime(2020, 6, 20, 10)
     work, source = str(tmp_path / "work"), str(tmp_path / "in")
