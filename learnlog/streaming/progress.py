@@ -24,6 +24,9 @@ from learnlog.streaming.sinks import BATCH, changelog_writer, latest, run_availa
 from learnlog.streaming.sources import EVENT_TIME, clean_stream, log_streams, read_log_stream
 from learnlog.schema import ANSWER, TAG, TS, USER
 
+# Hourly activity keeps the rows of a micro-batch and of the days before in its state, so it takes less at a time.
+HOURLY_BATCH_BYTES = 1 << 27
+
 # What each stream converges to, stated over the clean log of the batch tables.
 STREAM_USER_PROGRESS_SQL = CLEAN_LOG_SQL + """
 SELECT userID, count(*) FILTER (WHERE answerCode IN (0, 1)) AS answered,
@@ -117,7 +120,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str, work_dir: str | N
     and leave the state store.
     """
     work_dir = work_dir or new_work_dir(spark, "stream_hourly_activity")
-    rows = clean_stream(log_streams(spark, data_dir))
+    rows = clean_stream(log_streams(spark, data_dir, HOURLY_BATCH_BYTES))
     hour = F.date_trunc("HOUR", F.col(TS)).alias("hour_start")
     agg = rows.groupBy(F.window(EVENT_TIME, "1 hour"), hour, USER).agg(
         F.count(F.lit(1)).alias("answers"),
