@@ -34,7 +34,9 @@ REPORT_PROBLEMS = DEFECTS + ("null_tag", "repeated_row", "resubmission", "late_r
 # Rows arriving more than this many seconds behind an earlier-delivered row are late.
 LATE_AFTER_SECONDS = 3600
 # Delivery ids per chunk of the running-maximum scan over arrival order.
-ARRIVAL_CHUNK_IDS = 1_000_000
+ARRIVAL_CHUNK_IDS = 100_000
+# Rows that one task of that scan is meant to hold.
+ARRIVAL_ROWS_PER_TASK = 500_000
 
 CONTENT_COLS = (USER, ITEM, TEST, ANSWER, TS, TAG)
 
@@ -139,21 +141,23 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 
 
 def arrival_lateness(raw: DataFrame, chunk_ids: int = ARRIVAL_CHUNK_IDS) -> DataFrame:
-    """Per (file, row_id) with a timestamp: how far it lags earlier deliveries.
+    """Per (file, row_id): how far it lags earlier deliveries.
 
     ``lateness`` is the greatest Timestamp among rows of the same file with a
-    smaller row_id minus the row's own, in seconds (NULL for the first row).
+    smaller row_id minus the row's own, in seconds (NULL for the first row
+    and without a Timestamp).
     ``copies`` counts the deliveries of the row.  The running maximum over
     arrival order is a chunked scan over ranges of delivery ids, so no single
-    task holds a whole file.
+    task holds a whole file; the number of tasks grows with the log.
     """
+    delivered = range_chunks(raw, ROW_ID, chunk_ids)
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // ARRIVAL_ROWS_PER_TASK)
     rows = (
-        range_chunks(raw.where(F.col(TS).isNotNull()), ROW_ID, chunk_ids)
-        .repartition("file", CHUNK)
+        delivered.repartition(tasks, "file", CHUNK)
         .groupBy("file", CHUNK, ROW_ID)
         .agg(F.first(USER).alias(USER), F.first(TS).alias(TS), F.count(F.lit(1)).alias("copies"))
     )
-    scanned = prefix_aggregates(rows, ["file"], [ROW_ID], {"_before_max": ("max", F.col(TS))})
+    scanned = prefix_aggregates(rows, ["file"], [ROW_ID], {"_before_max": ("max", F.col(TS))}, totals_of=delivered)
     lateness = F.timestamp_diff("MICROSECOND", F.col(TS), F.col("_before_max")) / F.lit(1e6)
     return scanned.select("file", ROW_ID, USER, TS, "copies", lateness.alias("lateness"))
 
@@ -178,7 +182,6 @@ def quality_report(raw: DataFrame) -> DataFrame:
     flagged = with_defects(raw).withColumn("null_tag", F.col(TAG).isNull())
     per_rule = flagged.groupBy("file").agg(
         *[F.count_if(F.col(p)).alias(p) for p in DEFECTS + ("null_tag",)],
-        (F.count(F.lit(1)) - F.count_distinct(ROW_ID)).alias("repeated_row"),
     )
     valid_ids = flagged.where(~_any_defect()).select(
         "file", ROW_ID, F.col("item_clean").alias("_item"), USER, TEST, ANSWER, TS, TAG
@@ -186,14 +189,12 @@ def quality_report(raw: DataFrame) -> DataFrame:
     resub = valid_ids.groupBy("file", "_item", USER, TEST, ANSWER, TS, TAG).agg(
         (F.count(F.lit(1)) - 1).alias("_extra")
     ).groupBy("file").agg(F.sum("_extra").alias("resubmission"))
-    late = (
-        arrival_lateness(raw)
-        .where(F.col("lateness") > F.lit(float(LATE_AFTER_SECONDS)))
-        .groupBy("file")
-        .agg(F.sum("copies").alias("late_row"))
+    is_late = F.col("lateness") > F.lit(float(LATE_AFTER_SECONDS))
+    arrived = arrival_lateness(raw).groupBy("file").agg(
+        F.sum(F.when(is_late, F.col("copies"))).alias("late_row"), F.sum(F.col("copies") - 1).alias("repeated_row")
     )
     files = raw.sparkSession.createDataFrame([("train_log",), ("test_log",)], "file string")
-    wide = files.join(per_rule, "file", "left").join(resub, "file", "left").join(late, "file", "left")
+    wide = files.join(per_rule, "file", "left").join(resub, "file", "left").join(arrived, "file", "left")
     stack = ", ".join(f"'{p}', CAST(coalesce({p}, 0) AS BIGINT)" for p in REPORT_PROBLEMS)
     return wide.selectExpr("file", f"stack({len(REPORT_PROBLEMS)}, {stack}) AS (problem, rows)")
 

@@ -117,6 +117,7 @@ def prefix_aggregates(
     order_cols: Sequence[str],
     aggs: dict[str, tuple[str, Column]],
     inclusive: bool = False,
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates over each group's earlier rows, chunk by chunk.
 
@@ -124,13 +125,15 @@ def prefix_aggregates(
     or 'min'.  The frame is the group's strictly earlier rows in
     ``order_cols`` order (``inclusive`` adds the row itself).  Sums of an
     empty frame are 0; max and min are NULL.  ``df`` must carry ``_chunk``.
+    ``totals_of`` (default ``df``) is a table with the same totals per chunk
+    that is cheaper to read again.
     """
     keys = [*group_cols, CHUNK]
     end = 0 if inclusive else -1
     w_local = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     local = df.withColumns({f"_l_{n}": _AGGS[k](v).over(w_local) for n, (k, v) in aggs.items()})
 
-    totals = df.groupBy(*keys).agg(*[_AGGS[k](v).alias(f"_t_{n}") for n, (k, v) in aggs.items()])
+    totals = (df if totals_of is None else totals_of).groupBy(*keys).agg(*[_AGGS[k](v).alias(f"_t_{n}") for n, (k, v) in aggs.items()])
     w_chunks = Window.partitionBy(*group_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, *[_AGGS[k](F.col(f"_t_{n}")).over(w_chunks).alias(f"_o_{n}") for n, (k, _) in aggs.items()]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same, duck
 
+from learnlog.operators import cleaning
 from learnlog.plans import logs
+from learnlog.plans.common import raw_logs
 
 CASES = [
     ("ingest_answer_logs", logs.clean_rows, logs.INGEST_ANSWER_LOGS_SQL),
@@ -105,3 +107,9 @@ def test_item_ids_lose_all_surrounding_white_space(spark):
     assert {r["row_id"]: r["assessmentItemID"] for r in cleaning.clean_log(raw).collect()} == dict.fromkeys(range(3), "A010001003")
     rejected = {r["row_id"]: (r["assessmentItemID"], r["reasons"]) for r in cleaning.rejected_rows(raw).collect()}
     assert rejected == {i: (ids[i], ["bad_item"]) for i in (3, 4, 5)}
+
+
+def test_tasks_of_the_lateness_scan_grow_with_the_log(spark, tiny, monkeypatch):
+    monkeypatch.setattr(cleaning, "ARRIVAL_ROWS_PER_TASK", 50)
+    raw = raw_logs(spark, tiny)
+    assert cleaning.arrival_lateness(raw).rdd.getNumPartitions() >= raw.count() // 50
