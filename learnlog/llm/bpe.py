@@ -24,10 +24,16 @@ from pyspark.sql import functions as F
 from learnlog.llm.workers import map_rows
 
 # Words, pieces and fragments remembered by a task, each with its token ids as
-# packed bytes: about 200 bytes an entry.  Longer ones are encoded each time.
-REMEMBERED_WORDS = 200_000
+# packed bytes: about 200 bytes an entry, and up to twice as many entries.
+# Longer ones are encoded each time.
+REMEMBERED_WORDS = 300_000
 REMEMBERED_PARTS = 100_000
 LONGEST_REMEMBERED = 64
+# Pieces up to this many characters are encoded whole; looking for cuts pays only in longer ones.
+LONGEST_UNCUT = 32
+# Visible Latin characters.  None of them combines with its neighbours, so text
+# rules hold for each on its own, and all Unicode versions sort them alike.
+LATIN = (*range(0x21, 0x7F), *range(0xA1, 0x250))
 
 OUTPUTS = {
     "token_ids": "array<int>",
@@ -39,16 +45,23 @@ OUTPUTS = {
 
 
 class Remembered(dict):
-    """Results of ``function`` by its argument; starts afresh when ``limit`` of them are kept."""
+    """Results of ``function`` by its argument.
+
+    When ``limit`` of them are kept, they become the older ones.  Those used
+    again are taken over, the others go the next time.
+    """
 
     def __init__(self, function: Callable[..., bytes], limit: int):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.older = function, limit, {}
 
     def __missing__(self, text) -> bytes:
-        found = self.function(text)
+        found = self.older.get(text)
+        if found is None:
+            found = self.function(text)
         if len(text) <= LONGEST_REMEMBERED:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[text] = found
         return found
@@ -75,7 +88,7 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer, models
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         model = spec["model"]
@@ -85,14 +98,18 @@ class WordEncoder:
         inner = models.BPE(vocab=model["vocab"], merges=[tuple(pair) for pair in model["merges"]])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_texts = {i: t.encode() for t, i in (model["vocab"] | self.special).items()}
+        self.token_numbers = {i: b"%d" % i for i in self.token_texts}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        # Printable ASCII characters are normalised one by one; words of them
-        # need no general Unicode rules.
-        self.ascii = {c: self.normalise(chr(c)) for c in range(0x21, 0x7F)}
+        # Latin characters are normalised one by one; words of them need no
+        # general Unicode rules.
+        self.latin = {c: self.normalise(chr(c)) for c in LATIN}
+        self.is_latin = re.compile("[" + re.escape("".join(map(chr, LATIN))) + "]+").fullmatch
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.byte_characters = {ord(c): as_bytes(c)[0][0] for c in set("".join(self.latin.values()))}
         rules = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
-        self.ascii_pieces = regex.compile(rules[0]["pattern"]["Regex"]).findall
+        self.latin_pieces = regex.compile(rules[0]["pattern"]["Regex"]).findall
         bodies = (t.removesuffix(suffix) for t in model["vocab"])
         self.pairs = {t[i : i + 2] for t in bodies for i in range(len(t) - 1)}
         self.inner = Remembered(lambda part: packed([t.id for t in inner.tokenize(part)]), REMEMBERED_PARTS)
@@ -102,7 +119,9 @@ class WordEncoder:
         self.words = Remembered(weakly(self.encode_word), REMEMBERED_WORDS)
 
     def encode_piece(self, piece: str) -> bytes:
-        """Token ids of a piece (in byte-level characters), split at its certain cuts."""
+        """Token ids of a piece (in byte-level characters); a long one is split at its certain cuts."""
+        if len(piece) <= LONGEST_UNCUT:
+            return self.ending.function(piece)
         pairs, start, parts = self.pairs, 0, []
         for cut in [i for i in range(1, len(piece)) if piece[i - 1 : i + 1] not in pairs]:
             parts.append(self.inner[piece[start:cut]])
@@ -112,11 +131,15 @@ class WordEncoder:
 
     def encode_word(self, word: bytes) -> bytes:
         text, parts = word.decode("utf-8", "replace"), []
-        for part in self.special_pattern.split(text) if self.special_pattern else [text]:
+        special = any(token in text for token in self.special)
+        for part in self.special_pattern.split(text) if special else [text]:
             if part in self.special:
                 parts.append(packed([self.special[part]]))
             elif part.isascii() and part.isprintable():
-                parts += [self.pieces[piece] for piece in self.ascii_pieces(part.translate(self.ascii))]
+                parts += [self.pieces[piece] for piece in self.latin_pieces(part.translate(self.latin))]
+            elif self.is_latin(part):
+                found = self.latin_pieces(part.translate(self.latin))
+                parts += [self.pieces[piece.translate(self.byte_characters)] for piece in found]
             elif part:
                 parts += [self.pieces[piece] for piece, _ in self.split(self.normalise(part))]
         return b"".join(parts)
@@ -143,7 +166,7 @@ def encode_texts(docs: DataFrame, definition: str, outputs: tuple[str, ...] = ("
             if name == "n_tokens":
                 return len(ids)
             if name == "ids_sha256":
-                return hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest()
+                return hashlib.sha256(b" ".join(map(encoder.token_numbers.__getitem__, ids.tolist()))).hexdigest()
             text = b" ".join(map(encoder.token_texts.__getitem__, ids.tolist()))
             return text if name == "decoded" else hashlib.sha256(text).hexdigest()
 

@@ -180,6 +180,25 @@ def test_encoding_equals_the_library(spark):
         assert list(found[i])[1:] == [ids, decoded, len(ids), *digests]
 
 
+def test_latin_words_are_encoded_like_the_library():
+    from tokenizers import Tokenizer
+
+    path = Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json"
+    library, encoder = Tokenizer.from_file(str(path)), bpe.WordEncoder(path.read_text(encoding="utf-8"))
+    for c in map(chr, bpe.LATIN):
+        for word in (c, f"A{c}b's", f"{c}\u0301", f"{c * 40}1Ω"):
+            ids = np.frombuffer(encoder.encode_word(word.encode()), np.int32).tolist()
+            assert ids == library.encode(word, add_special_tokens=False).ids, word
+
+
+def test_words_in_use_stay_remembered():
+    asked = []
+    known = bpe.Remembered(lambda word: asked.append(word) or word.encode(), limit=3)
+    for k in range(20):
+        assert known["the"] == b"the" and known[f"rare{k}"] == b"rare%d" % k
+    assert asked.count("the") == 1 and len(asked) == 21 and len(known) + len(known.older) <= 6
+
+
 def test_mix_meets_its_targets(spark):
     random = Random(3)
     rows = [(i, random.choice(["a", "a", "a", "b", "c", None]), random.randint(0, 40)) for i in range(3000)]
