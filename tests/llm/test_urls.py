@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -46,6 +47,31 @@ def test_long_addresses_have_few_combinations(spark):
     assert rules == {(("host:bad",), "block"): (1.0, 0.5), (("host:good",), "allow"): (1.0, 0.5)}
 
 
+def test_parts_beyond_the_tenth_make_rules(spark):
+    # Only "x" and "y" together decide; either alone tells nothing, and each of ten other parts a little.
+    telling = [f"t{i}" for i in range(10)]
+    rows = [([*telling, "x", "y"], "block"), ([*telling, "x"], "allow"), ([*telling, "y"], "allow"), (["other"], "block")] * 6
+    assert mined(spark, rows, support=0.1, confidence=0.9)[("x", "y"), "block"] == (1.0, 0.25)
+
+
+def test_growing_finds_what_counting_finds(spark):
+    random = Random(4)
+    rows = []
+    for _ in range(400):
+        parts = [p for p in "abcdefg" if random.random() < 0.6]
+        rows.append((parts, "block" if {"a", "c"} <= set(parts) or random.random() < 0.3 else "allow"))
+    limits = {"support": 0.03, "confidence": 0.75}
+    counted, grown = mined(spark, rows, **limits), mined(spark, rows, **limits, counted_parts=0)
+    needed = {
+        (parts, verdict): sure
+        for (parts, verdict), sure in counted.items()
+        if not any(
+            other == verdict and set(fewer) < set(parts) and counted[fewer, other][0] >= sure[0] for fewer, other in counted
+        )
+    }
+    assert any(len(parts) > 2 for parts, _ in needed) and grown == needed
+
+
 def test_host_labels_are_parts_once(spark):
     url = spark.createDataFrame([("cheap-pills.example.com", "/en/buy/en")], "host string, path string")
     parts = url.select(url_filter.url_parts(F.col("host"), F.col("path")).alias("parts")).first()["parts"]
