@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from learnlog.functions.columns import item_id_parts, label, safe_ratio
 from learnlog.operators import aggregates
-from learnlog.operators.cleaning import labelled
+from learnlog.operators.cleaning import clean_log_by_learner, labelled
 from learnlog.operators.joins import join_small, materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.operators.sequence import user_sequence_features
-from learnlog.plans.common import load_clean_log
+from learnlog.plans.common import load_clean_log, raw_logs
 from learnlog.plans.logs import CLEAN_LOG_SQL
 from learnlog.plans.sequences import SEQUENCE_SQL
 from learnlog.schema import ANSWER, ITEM, ROW_ID, TAG, TEST, TS, USER
@@ -125,8 +125,8 @@ FROM seq GROUP BY userID, testId"""
 
 def _timed(spark: SparkSession, data_dir: str, rows_per_chunk: int) -> DataFrame:
     """Clean log with elapsed, written once because the summaries read it more than once."""
-    clean = load_clean_log(spark, data_dir, reuse=True)
-    feats = user_sequence_features(clean, rows_per_chunk=rows_per_chunk, keys=(), elapsed=True)
+    clean = clean_log_by_learner(raw_logs(spark, data_dir), rows_per_chunk)
+    feats = user_sequence_features(clean, keys=(), elapsed=True)
     return materialize(feats.select(ROW_ID, USER, ITEM, TEST, ANSWER, TS, TAG, "last3", "elapsed"))
 
 
