@@ -10,16 +10,16 @@ many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlog.operators import encoding, sequence
 from learnlog.operators.joins import join_small, materialize
-from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK, prefix_aggregates, time_chunks
+from learnlog.operators.scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, HOT, is_chunked
 from learnlog.operators.cleaning import clean_log_by_learner
 from learnlog.plans.common import load_clean_log, raw_logs
 from learnlog.plans.logs import CLEAN_LOG_SQL
-from learnlog.schema import ANSWER, ITEM, ROW_ID, TAG, USER
+from learnlog.schema import ANSWER, ITEM, ROW_ID, TAG, TEST, TS, USER
 
 # Every sequence feature with plain windows over the whole learner; the last
 # common table expression, ``seq``, holds one row per clean-log row.
@@ -291,34 +291,48 @@ def test_sittings(
     Retakes of a paper otherwise share one (learner, paper) group and their
     pause inflates solving time.  Per sitting: number (from 1), first
     row_id, start and end, answers, labelled answers, correct answers, rate
-    and distinct questions.  The previous row's time is a running maximum and
-    the sitting number a running count of sitting starts, both chunked scans,
-    so a hot (learner, paper) group is split over tasks.
+    and distinct questions.  Sittings are counted within each time chunk of a
+    learner, where the log already lies together.  What came before a chunk is
+    added from a small table of the learners that are split.
     """
-    clean = load_clean_log(spark, data_dir, reuse=True)
-    chunked = time_chunks(clean, ["userID", "testId"], "Timestamp", rows_per_chunk)
-    order = ["Timestamp", "row_id"]
-    with_prev = prefix_aggregates(chunked, ["userID", "testId"], order, {"_prev": ("max", F.col("Timestamp"))})
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("Timestamp")) / F.lit(1e6)
-    starts = materialize(
-        with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds), 1).otherwise(0)).drop(
-            "_prev"
+    group, order = [USER, CHUNK, HOT, TEST], [TS, ROW_ID]
+    w = Window.partitionBy(*group).orderBy(*order)
+    rows = clean_log_by_learner(raw_logs(spark, data_dir), rows_per_chunk)
+
+    def goes_on(before: Column, now: Column) -> Column:
+        pause = F.timestamp_diff("MICROSECOND", before, now) / F.lit(1e6)
+        return F.coalesce(pause <= gap_seconds, F.lit(False)).cast("int")
+
+    rows = rows.withColumn("_start", 1 - goes_on(F.lag(TS).over(w), F.col(TS)))
+    rows = rows.withColumn("sitting", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if is_chunked(rows):
+        chunks = rows.where(F.col(HOT)).groupBy(USER, CHUNK, TEST).agg(
+            F.min(TS).alias("_first"), F.max(TS).alias("_last"), F.sum("_start").alias("_starts")
         )
+        by_chunk = Window.partitionBy(USER, TEST).orderBy(CHUNK)
+        chunks = chunks.withColumn("_goes_on", goes_on(F.lag("_last").over(by_chunk), F.col("_first")))
+        earlier = F.sum(F.col("_starts") - F.col("_goes_on")).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+        offsets = chunks.select(USER, CHUNK, TEST, (F.coalesce(earlier, F.lit(0)) - F.col("_goes_on")).alias("_before"))
+        rows = rows.join(offsets, [USER, CHUNK, TEST], "left")
+        rows = rows.withColumn("sitting", F.col("sitting") + F.coalesce("_before", F.lit(0)))
+    # A paper's questions differ in their last three digits, so a sitting has at most 1,000 of them.
+    parts = rows.groupBy(*group, F.col("sitting").cast("int").alias("sitting")).agg(
+        F.min(F.struct(TS, ROW_ID)).alias("_first"),
+        F.max(TS).alias("end_ts"),
+        F.count(F.lit(1)).alias("answers"),
+        F.count_if(F.col(ANSWER).isin(0, 1)).alias("answered"),
+        F.count_if(F.col(ANSWER) == 1).alias("correct"),
+        F.collect_set(F.substring(ITEM, 8, 3).cast("smallint")).alias("_items"),
     )
-    numbered = prefix_aggregates(
-        starts, ["userID", "testId"], order, {"sitting": ("sum", F.col("_start"))}, inclusive=True
+    whole = parts.groupBy(USER, TEST, "sitting").agg(
+        F.min("_first").alias("_first"),
+        F.max("end_ts").alias("end_ts"),
+        *[F.sum(n).alias(n) for n in ("answers", "answered", "correct")],
+        F.size(F.array_distinct(F.flatten(F.collect_list("_items")))).cast("long").alias("distinct_items"),
     )
-    answered = F.count_if(F.col("answerCode").isin(0, 1))
-    correct = F.count_if(F.col("answerCode") == 1)
-    return numbered.groupBy("userID", "testId", F.col("sitting").cast("int").alias("sitting")).agg(
-        F.min(F.struct("Timestamp", "row_id"))["row_id"].alias("first_row_id"),
-        F.min("Timestamp").alias("start_ts"),
-        F.max("Timestamp").alias("end_ts"),
-        F.count(F.lit(1)).alias("answers"),
-        answered.alias("answered"),
-        correct.alias("correct"),
-        F.try_divide(correct.cast("double"), answered).alias("rate"),
-        F.count_distinct("assessmentItemID").alias("distinct_items"),
+    return whole.select(
+        USER, TEST, "sitting", F.col("_first")[ROW_ID].alias("first_row_id"), F.col("_first")[TS].alias("start_ts"), "end_ts",
+        "answers", "answered", "correct", F.try_divide(F.col("correct").cast("double"), "answered").alias("rate"), "distinct_items",
     )
 
 

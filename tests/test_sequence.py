@@ -183,6 +183,11 @@ def test_sittings(spark, odd, rows_per_chunk):
     assert assert_same(got, odd, sequences.TEST_SITTINGS_SQL) > 0
 
 
+def test_sittings_shuffle_the_log_once(spark, odd):
+    plan = sequences.test_sittings(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_group_edge_rows_match_edge_job(spark, odd):
     from learnlog.operators.sequence import group_edge_rows
     from learnlog.plans.common import load_clean_log
