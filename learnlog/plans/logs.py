@@ -7,11 +7,11 @@ over the raw tables; the tests run them on DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlog.operators import cleaning
-from learnlog.operators.ranks import global_positions
+from learnlog.operators.joins import materialize
 from learnlog.plans.common import load_clean_log, raw_logs
 from learnlog.session import new_work_dir
 from learnlog.schema import ANSWER_LOG, ROW_ID
@@ -158,6 +158,20 @@ def ingest_answer_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``row_id`` to rows of CSV logs.
+
+    One task reads a file from start to end, so its rows have consecutive
+    places already, and only the files are put in order.
+    """
+    files = rows.groupBy("file", "file_name").agg(F.min("file_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # One row per file.
+    before = Window.orderBy(F.col("file") == "test_log", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("file", "file_name", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_start"))
+    numbered = rows.join(F.broadcast(materialize(starts)), ["file", "file_name"])
+    return numbered.withColumn(ROW_ID, F.col("_start") + F.col("file_place")).drop("_start")
+
+
 def ingest_csv_logs(spark: SparkSession, train_path: str, test_path: str, out_dir: str | None = None) -> DataFrame:
     """Read two headered CSV logs, number their rows, and clean them like ``ingest_answer_logs``.
 
@@ -170,10 +184,9 @@ def ingest_csv_logs(spark: SparkSession, train_path: str, test_path: str, out_di
     out_dir = out_dir or new_work_dir(spark, "ingest-csv")
     files = [read_interactions_csv(spark, path).withColumn("file", F.lit(name)) for name, path in zip(LOG_FILES, (train_path, test_path))]
     rows = files[0].unionByName(files[1])
-    # Places within a file hold for one reading only, so the rows are written before they are sorted.
-    rows = spark.read.parquet(write_table(rows, f"{out_dir}/delivered"))
-    order = [F.col("file") == "test_log", "file_name", "file_place"]
-    numbered = global_positions(rows, order, ROW_ID)
+    # Places within a file hold for one reading only, so the rows are written before they are numbered.
+    rows = rows.withColumn("cells", F.when(F.size("unreadable") > 0, F.col("cells")))
+    numbered = _numbered(spark.read.parquet(write_table(rows, f"{out_dir}/delivered")))
     readable = F.size("unreadable") == 0
     write_table(numbered.where(~readable).select("file", ROW_ID, "unreadable", "cells"), f"{out_dir}/unreadable")
     raw = numbered.where(readable).select(*ANSWER_LOG.fieldNames(), "file")

@@ -46,6 +46,23 @@ def test_csv_logs_are_numbered_and_cleaned(spark, tmp_path):
     assert (unreadable[3]["cells"]["userID"], unreadable[3]["cells"]["Timestamp"]) == ("one", "someday")
 
 
+def test_rows_of_many_csv_files_are_numbered_in_order_of_the_files(spark, tmp_path):
+    # Made-up answers; the tag tells a row's place.
+    header, row = "userID,assessmentItemID,testId,answerCode,Timestamp,KnowledgeTag", "1,A010001001,A010000001,1,2020-03-02 09:00:00,"
+    for folder, sizes in {"train": [3, 0, 40, 1], "test": [2, 5]}.items():
+        (tmp_path / folder).mkdir()
+        first = 0 if folder == "train" else 44
+        for k, n in enumerate(sizes):
+            places = range(first, first + n)
+            (tmp_path / folder / f"part-{k}.csv").write_text("\n".join([header, *(f"{row}{p}" for p in places)]) + "\n")
+            first += n
+    out = f"{tmp_path}/out"
+    clean = logs.ingest_csv_logs(spark, f"{tmp_path}/train", f"{tmp_path}/test", out)
+    assert sorted((r["row_id"], r["KnowledgeTag"]) for r in clean.collect()) == [(p, p) for p in range(51)]
+    # Readable rows aren't stored a second time as text.
+    assert spark.read.parquet(f"{out}/delivered").where("cells IS NOT NULL").isEmpty()
+
+
 def test_submission_round_trip(spark, tmp_path):
     scores = spark.createDataFrame([(2, 0.25), (0, 1e-5), (1, 0.75)], "id long, prediction double")
     when = dt.datetime(2024, 1, 16, 17, 7, 18)
