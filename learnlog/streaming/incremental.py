@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from learnlog.operators.cleaning import clean_log
-from learnlog.operators.joins import materialize
+from learnlog.operators.joins import join_small, materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.operators.sequence import user_sequence_features
 from learnlog.plans.logs import CLEAN_LOG_SQL
@@ -223,15 +223,15 @@ def upsert_user_summary(
 
 def _prior_merge_factory(rows_per_chunk: int):
     def merge(previous: DataFrame | None, new_rows: DataFrame, log: BatchLog, batch: Batch) -> DataFrame:
-        changed = new_rows.select(USER).distinct()
+        changed = materialize(new_rows.select(USER).distinct())
         buckets = [r["b"] for r in changed.select(learner_bucket().alias("b")).distinct().collect()]
-        history = log.stored_clean(batch.index + 1, buckets).join(changed, USER, "left_semi")
+        history = join_small(log.stored_clean(batch.index + 1, buckets), changed, [USER], "left_semi")
         recomputed = user_sequence_features(history, rows_per_chunk=rows_per_chunk, keys=(), elapsed=False).select(
             ROW_ID, USER, "user_beforecount", "user_beforecorrect", "user_beforeanswerrate"
         )
         if previous is None:
             return recomputed
-        kept = previous.join(changed, USER, "left_anti")
+        kept = join_small(previous, changed, [USER], "left_anti")
         return kept.unionByName(recomputed)
 
     return merge
