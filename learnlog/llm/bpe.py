@@ -26,7 +26,7 @@ from learnlog.llm.workers import map_rows
 # Words, pieces and fragments remembered by a task, each with its token ids as
 # packed bytes: about 200 bytes an entry, and up to twice as many entries.
 # Longer ones are encoded each time.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 REMEMBERED_PARTS = 100_000
 LONGEST_REMEMBERED = 64
 # Pieces up to this many characters are encoded whole; looking for cuts pays only in longer ones.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -28,6 +29,15 @@ SLICE_BYTES = 4 * 2**20
 Columns = Sequence[Sequence]
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the machine, where its C library can do so."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, rows: int, size: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of at most ``rows`` rows and ``size`` bytes of text, or one longer row."""
     held = np.zeros(batch.num_rows + 1, np.int64)
@@ -70,11 +80,11 @@ def map_columns(
                 if arrays and len(arrays[0]):
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
                 del part, made, arrays
-            # Workers outlive their tasks; what they hold is missing elsewhere.
             del batch
             pa.default_memory_pool().release_unused()
+        # Workers outlive their tasks; what they hold is missing elsewhere.
         del each
-        gc.collect()
+        release_memory()
 
     return df.select(*binary).mapInArrow(run, spark_schema)
 
