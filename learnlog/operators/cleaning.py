@@ -100,26 +100,34 @@ def clean_log(raw: DataFrame) -> DataFrame:
     )
 
 
+def numbered_answers(raw: DataFrame) -> DataFrame:
+    """Valid rows as numbers only, for shuffles: a valid item id is a number, and the test id follows from it."""
+    return with_defects(raw).where(~_any_defect()).select(
+        ROW_ID, USER, F.substring("item_clean", 2, 9).cast("int").alias("_item"), ANSWER, TS, TAG,
+        (F.col("file") == "test_log").alias(IS_TEST),
+    )
+
+
+def with_item_names(rows: DataFrame) -> DataFrame:
+    """Add the item and test ids of rows that :func:`numbered_answers` made."""
+    named = rows.withColumn(ITEM, F.concat(F.lit("A"), F.lpad(F.col("_item").cast("string"), 9, "0")))
+    return named.withColumn(TEST, _test_of(F.col(ITEM))).drop("_item")
+
+
 def clean_log_by_learner(raw: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The clean log, cut and partitioned by learner as :func:`learnlog.operators.scan.time_chunks` does it.
 
     Equal answers have the same learner and time, so they meet in the
     partition that the learner's windows need anyway: the log is shuffled once
-    for both.  Only numbers travel; a valid item id is a number, and the test
-    id follows from it.
+    for both.
     """
-    rows = with_defects(raw).where(~_any_defect()).select(
-        ROW_ID, USER, F.substring("item_clean", 2, 9).cast("int").alias("_item"), ANSWER, TS, TAG,
-        (F.col("file") == "test_log").alias(IS_TEST),
-    )
-    chunked = time_chunks(rows, [USER], TS, rows_per_chunk, stats_source=raw)
+    chunked = time_chunks(numbered_answers(raw), [USER], TS, rows_per_chunk, stats_source=raw)
     split = is_chunked(chunked)
     once = chunked.groupBy(USER, *([CHUNK, HOT] if split else []), "_item", ANSWER, TS, TAG, IS_TEST).agg(
         F.min(ROW_ID).alias(ROW_ID)
     )
-    item = F.concat(F.lit("A"), F.lpad(F.col("_item").cast("string"), 9, "0"))
-    named = (once if split else unsplit(once)).withColumn(ITEM, item)
-    return named.select(ROW_ID, USER, ITEM, _test_of(F.col(ITEM)).alias(TEST), ANSWER, TS, TAG, IS_TEST, CHUNK, HOT)
+    named = with_item_names(once if split else unsplit(once))
+    return named.select(ROW_ID, USER, ITEM, TEST, ANSWER, TS, TAG, IS_TEST, CHUNK, HOT)
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

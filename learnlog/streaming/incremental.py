@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from learnlog.operators.cleaning import clean_log
+from learnlog.operators.cleaning import numbered_answers, with_item_names
 from learnlog.operators.joins import join_small, materialize
 from learnlog.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from learnlog.operators.sequence import user_sequence_features
@@ -39,7 +39,6 @@ DEFAULT_BATCHES = 4
 BUCKETS = 64
 # Files that a batch may write for one bucket, so that a learner with very many rows is written by several tasks.
 FILES_PER_BUCKET = 8
-_CONTENT = (IS_TEST, USER, ITEM, TEST, ANSWER, TS, TAG)
 
 # What the stored tables equal after the last batch, over the clean log.
 UPSERT_USER_SUMMARY_SQL = CLEAN_LOG_SQL + """
@@ -148,27 +147,38 @@ class BatchLog:
         """Store and return batch's clean rows that repeat nothing stored earlier."""
         return self.store_new(raw.where(batch.condition()), batch.index)
 
-    def _not_stored(self, arrived: DataFrame, index: int) -> DataFrame:
-        """Rows of ``arrived`` that repeat nothing stored by batches before ``index``."""
-        # At most BUCKETS numbers come back to the Spark driver.
-        buckets = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
-        seen = self.stored_clean(index, buckets).withColumn("bucket", learner_bucket()).select(
-            *_CONTENT, "bucket"
-        )
-        cond = arrived["bucket"] == seen["bucket"]
-        for c in _CONTENT:
-            cond = cond & arrived[c].eqNullSafe(seen[c])
-        return arrived.join(seen, cond, "left_anti")
+    def stored_beside(self, arrived: DataFrame, index: int) -> DataFrame:
+        """Clean rows of batches before ``index`` that ``arrived`` rows can repeat.
+
+        These are of the same learner bucket and day, so a delivery is compared
+        with what is stored for its own days and not with the whole log.
+        """
+        day = F.to_date(TS).alias("_day")
+        places = materialize(arrived.select(learner_bucket().alias("bucket"), day).distinct())
+        # At most BUCKETS numbers come back to the Spark driver; there is one place per bucket and day.
+        buckets = [r["bucket"] for r in places.select("bucket").distinct().collect()]
+        stored = self.stored_clean(index, buckets).select("*", learner_bucket().alias("bucket"), day)
+        return stored.join(F.broadcast(places), ["bucket", "_day"], "left_semi").drop("bucket", "_day")
 
     def store_new(self, arrived: DataFrame, index: int) -> DataFrame:
-        """Store the clean rows among ``arrived`` raw rows that repeat nothing of earlier batches."""
-        new = clean_log(arrived).withColumn("bucket", learner_bucket())
+        """Store the clean rows among ``arrived`` raw rows that repeat nothing of earlier batches.
+
+        Equal answers have the same learner and time, so they meet in the task
+        that writes their file: one shuffle of the new rows drops repetitions,
+        those of stored rows too, and sorts the rest into files.
+        """
+        rows = numbered_answers(arrived).withColumn("_stored", F.lit(False))
         if index:
-            new = self._not_stored(materialize(new), index)
+            stored = self.stored_beside(arrived, index).withColumn("_item", F.substring(ITEM, 2, 9).cast("int"))
+            rows = rows.unionByName(stored.drop(ITEM, TEST).withColumn("_stored", F.lit(True)))
+        part = F.pmod(F.xxhash64(TS), F.lit(FILES_PER_BUCKET)).alias("_part")
+        met = rows.select("*", learner_bucket().alias("bucket"), part).repartition("bucket", "_part")
+        once = met.groupBy("bucket", "_part", IS_TEST, USER, "_item", ANSWER, TS, TAG).agg(
+            F.min(ROW_ID).alias(ROW_ID), F.max("_stored").alias("_stored")
+        )
         path = f"{self.work_dir}/clean/batch={index}"
-        # A bucket's rows come together first: otherwise every task would write a file for each bucket.
-        part = F.pmod(F.col(ROW_ID), F.lit(FILES_PER_BUCKET))
-        new.repartition("bucket", part).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        new = with_item_names(once.where(~F.col("_stored"))).select(*CLEAN_LOG.names, "bucket")
+        new.write.mode("overwrite").partitionBy("bucket").parquet(path)
         return self.spark.read.schema(CLEAN_LOG).parquet(path)
 
 

@@ -153,3 +153,16 @@ def test_newly_arrived_rows_are_merged(spark, tmp_path):
     for _ in range(2):
         summary = incremental.upsert_user_summary(spark, source, work, n_batches=2)
         assert sum(r["attempts"] for r in summary.collect()) == 26
+
+
+def test_a_batch_is_compared_with_stored_rows_of_its_own_days_only(spark, tmp_path):
+    # Made-up answers for the test: the second batch repeats one of 2 June, and itself.
+    june = [answer(k, 1, dt.datetime(2020, 6, 1 + k, 10)) for k in range(3)]
+    again = [answer(10, 1, dt.datetime(2020, 6, 2, 10)), *(answer(k, 1, dt.datetime(2020, 6, 2, 11)) for k in (11, 12))]
+    log = incremental.BatchLog(spark, str(tmp_path / "log"))
+    first, second = (
+        spark.createDataFrame(rows, ANSWER_LOG).selectExpr("*", "'train_log' AS file") for rows in (june, again)
+    )
+    assert {r["row_id"] for r in log.store_new(first, 0).collect()} == {0, 1, 2}
+    assert [r["row_id"] for r in log.stored_beside(second, 1).collect()] == [1]
+    assert [r["row_id"] for r in log.store_new(second, 1).collect()] == [11]
